@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
@@ -74,13 +75,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                                  F.col(value))).alias(f"_hi{i}"))
         aggs.append(F.first(pos - lo).alias(f"_fr{i}"))
     res = j.groupBy(*by).agg(*aggs)
+    exact_decimal = isinstance(df.schema[value].dataType, T.DecimalType)
     outs = []
     for i, name in enumerate(names):
         lo_v, hi_v, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
-        mid = ((lo_v + hi_v) / F.lit(2)).cast("double")
         interp = lo_v.cast("double") + (hi_v.cast("double") - lo_v.cast("double")) * fr
-        outs.append(F.when(fr == F.lit(0.0), lo_v.cast("double"))
-                    .when(fr == F.lit(0.5), mid).otherwise(interp).alias(name))
+        if exact_decimal:
+            # The mean of two decimals is exact before the one rounding to double.
+            interp = F.when(fr == F.lit(0.5), ((lo_v + hi_v) / F.lit(2)).cast("double")) \
+                .otherwise(interp)
+        outs.append(F.when(fr == F.lit(0.0), lo_v.cast("double")).otherwise(interp).alias(name))
     res = res.select(*by, *outs)
     if group:
         return res

@@ -71,3 +71,17 @@ FROM cur_task t LEFT JOIN sub ON sub.task_id = t.id"""
 REVISION_ROLLUP_SQL = "WITH " + DATASET_CTES_SQL + """
 SELECT t.id AS task_id, CAST(coalesce(rev.n, 0) AS BIGINT) AS num_revisions
 FROM cur_task t LEFT JOIN rev ON rev.task_id = t.id"""
+
+
+def pct_sql(num: str, den: str, places: int = 1, scale: int = 100) -> str:
+    """SQL for `scale * num / den` rounded half up to `places` (whole numbers), NULL if den=0."""
+    m = 10 ** places
+    return (f"CASE WHEN ({den}) > 0 THEN CAST((2 * {scale * m} * ({num}) + ({den})) "
+            f"// (2 * ({den})) AS DOUBLE) / {m} END")
+
+
+def mean_half_away_sql(total: str, n: str, places: int = 1) -> str:
+    """SQL for total / n rounded half away from zero to `places`, NULL if n=0."""
+    m = 10 ** places
+    return (f"CASE WHEN ({n}) > 0 THEN CAST(sign({total}) * ((2 * {m} * abs({total}) + ({n})) "
+            f"// (2 * ({n}))) AS DOUBLE) / {m} END")

@@ -176,23 +176,87 @@ class AuditInputs:
         self.activities = extract.current("tasks_major_activity", ["id"])
 
 
+def _exists_flag(df: DataFrame, fk: str, parent: DataFrame, flag: str) -> DataFrame:
+    """Attach `flag`: whether `fk` matches an id of `parent` (one row per id)."""
+    keys = parent.select(F.col("id").alias(f"_{flag}_key"), F.lit(True).alias(flag))
+    return (df.join(keys, df[fk] == keys[f"_{flag}_key"], "left").drop(f"_{flag}_key")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
+def task_checks(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
+    """Every task-level count of the audit in one pass over the current tasks."""
+    p = inputs.positions.select(F.col("id").alias("_pid"), F.col("department_id").alias("_pdept"),
+                                F.col("user_id").alias("_puser"))
+    u = inputs.users.select(F.col("id").alias("_uid"), F.col("is_active").alias("_active"))
+    t = (inputs.tasks.join(p, F.col("position_id") == p["_pid"], "left")
+         .join(u, F.col("_puser") == u["_uid"], "left"))
+    t = _exists_flag(t, "major_activity_id", inputs.activities, "_act_ok")
+    t = _exists_flag(t, "department_id", inputs.departments, "_dept_ok")
+    t = t.withColumn("_calc", overdue_label(as_of)).withColumn("_stored", F.col("is_overdue"))
+    s, stored, calc = F.col("status"), F.col("_stored"), F.col("_calc")
+    conds = {
+        "tasks_without_position": F.col("position_id").isNull(),
+        "tasks_assigned_to_inactive_users": F.col("_pid").isNotNull()
+        & F.col("_uid").isNotNull() & (F.col("_active") == F.lit(False)),
+        "end_before_start": F.col("end_date") < F.col("start_date"),
+        "actual_end_before_actual_start": F.col("actual_end_date") < F.col("actual_start_date"),
+        "actual_end_before_planned_start": F.col("actual_end_date") < F.col("start_date"),
+        "completed_no_end_date": (s == F.lit(COMPLETED)) & F.col("actual_end_date").isNull(),
+        "incomplete_with_end_date": is_active_status(s) & F.col("actual_end_date").isNotNull(),
+        "actual_start_before_planned": F.col("actual_start_date") < F.col("start_date"),
+        "total_tasks": F.lit(True),
+        "stored_true_calc_false": stored & ~calc,
+        "stored_false_calc_true": ~stored & calc,
+        "agree": stored == calc,
+        "calc_overdue_total": calc,
+        "stored_overdue_total": stored,
+        "conflicting_dept": F.col("department_id") != F.col("_pdept"),
+        "task_dept_null": F.col("department_id").isNull(),
+        "position_dept_null": F.col("_pdept").isNull(),
+        "task_invalid_dept": F.col("department_id").isNotNull() & ~F.col("_dept_ok"),
+        "task_invalid_major_activity": ~F.col("_act_ok"),
+    }
+    return conditional_counts(t, conds)
+
+
+def position_checks(inputs: AuditInputs) -> DataFrame:
+    pos = _exists_flag(inputs.positions, "department_id", inputs.departments, "_dept_ok")
+    return conditional_counts(pos, {
+        "positions_without_users": F.col("user_id").isNull(),
+        "position_invalid_dept": F.col("department_id").isNotNull() & ~F.col("_dept_ok"),
+    })
+
+
+def user_checks(inputs: AuditInputs) -> DataFrame:
+    users = _exists_flag(inputs.users, "current_position_id", inputs.positions, "_pos_ok")
+    return conditional_counts(users, {"users_without_valid_position": ~F.col("_pos_ok")})
+
+
+def subtask_checks(inputs: AuditInputs) -> DataFrame:
+    t = inputs.tasks.select(F.col("id").alias("_tid"), F.col("status").alias("_tstatus"),
+                            F.col("start_date").alias("_tstart"), F.col("end_date").alias("_tend"))
+    s = inputs.sub_tasks.join(t, F.col("task_id") == t["_tid"], "left")
+    has_parent = F.col("_tid").isNotNull()
+    open_under_done = (has_parent & (F.col("_tstatus") == F.lit(COMPLETED))
+                       & is_active_status("status"))
+    return s.agg(
+        F.count_distinct(F.when(open_under_done, F.col("_tid")))
+        .alias("completed_task_incomplete_subtasks"),
+        F.count_if(F.col("task_id").isNotNull() & ~has_parent).alias("orphaned_subtasks"),
+        F.count_if(has_parent & ((F.col("start_date") < F.col("_tstart"))
+                                 | (F.col("end_date") > F.col("_tend"))))
+        .alias("subtask_outside_parent_range"))
+
+
 def audit_report(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
-    """One row per check: `check` (the count's name) and `observed`."""
-    parts = [
-        tasks_without_position(inputs.tasks),
-        positions_without_users(inputs.positions),
-        tasks_inactive_users(inputs.tasks, inputs.positions, inputs.users),
-        users_without_valid_position(inputs.users, inputs.positions),
-        invalid_dates(inputs.tasks),
-        overdue_consistency(inputs.tasks, as_of),
-        department_consistency(inputs.tasks, inputs.positions).drop("total_tasks"),
-        invalid_department_refs(inputs.tasks, inputs.positions, inputs.departments),
-        completed_with_open_subtasks(inputs.tasks, inputs.sub_tasks),
-        orphaned_subtasks(inputs.sub_tasks, inputs.tasks),
-        subtasks_outside_parent(inputs.sub_tasks, inputs.tasks),
-        invalid_major_activity(inputs.tasks, inputs.activities),
-        raw_join_fanout(inputs.extract),
-    ]
+    """One row per check: `check` (the count's name) and `observed`.
+
+    The counts come from five passes: tasks with their position, holder, activity and
+    department links; positions; users; sub-tasks with their parent; and the raw
+    task-to-position fan-out.
+    """
+    parts = [task_checks(inputs, as_of), position_checks(inputs), user_checks(inputs),
+             subtask_checks(inputs), raw_join_fanout(inputs.extract)]
     long = None
     for part in parts:
         cols = part.columns

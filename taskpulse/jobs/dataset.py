@@ -11,7 +11,7 @@ from taskpulse.operators.dedupe import dedupe_copies
 from taskpulse.plans import dataset as ds
 from taskpulse.plans import gates
 from taskpulse.session import resolve_as_of
-from taskpulse.sources.extract import Extract
+from taskpulse.sources.extract import as_extract
 from taskpulse.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def build_analytical_dataset(spark: SparkSession, source: str,
     logged and stored beside it as `<table_name>_checks`.
     """
     as_of = resolve_as_of(as_of)
-    stored = write_table(ds.analytical_dataset(Extract(spark, source), as_of), table_name)
+    stored = write_table(ds.analytical_dataset(as_extract(spark, source), as_of), table_name)
     checks = gates.one_row_per_task(stored).unionByName(gates.label_computable(stored))
     checks = write_table(checks, f"{table_name}_checks")
     for row in checks.collect():
@@ -38,31 +38,31 @@ def build_analytical_dataset(spark: SparkSession, source: str,
 def analytical_dataset(spark: SparkSession, source: str,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """The dataset as a lazy plan, without storing it."""
-    return ds.analytical_dataset(Extract(spark, source), resolve_as_of(as_of))
+    return ds.analytical_dataset(as_extract(spark, source), resolve_as_of(as_of))
 
 
 def dedupe_by_key(spark: SparkSession, source: str) -> DataFrame:
     """Current task table: one row per id, the latest version."""
-    return Extract(spark, source).current("tasks_task")
+    return as_extract(spark, source).current("tasks_task")
 
 
 def dedupe_copies_of(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Any other table with exact copies reduced to one row per id."""
-    return dedupe_copies(Extract(spark, source).raw(table), ["id"])
+    return dedupe_copies(as_extract(spark, source).raw(table), ["id"])
 
 
 def bridge_pick_one(spark: SparkSession, source: str) -> DataFrame:
-    return ds.bridge_pick_one(Extract(spark, source))
+    return ds.bridge_pick_one(as_extract(spark, source))
 
 
 def overdue_label(spark: SparkSession, source: str,
                   as_of: dt.date | str | None = None) -> DataFrame:
-    return ds.overdue_labels(Extract(spark, source), resolve_as_of(as_of))
+    return ds.overdue_labels(as_extract(spark, source), resolve_as_of(as_of))
 
 
 def subtask_rollup(spark: SparkSession, source: str) -> DataFrame:
-    return ds.subtask_rollup(Extract(spark, source))
+    return ds.subtask_rollup(as_extract(spark, source))
 
 
 def revision_rollup(spark: SparkSession, source: str) -> DataFrame:
-    return ds.revision_rollup(Extract(spark, source))
+    return ds.revision_rollup(as_extract(spark, source))

@@ -9,12 +9,12 @@ from taskpulse.functions import overdue_label, ratio_half_up
 from taskpulse.plans import dataset as ds
 from taskpulse.plans import explore, kpi
 from taskpulse.session import resolve_as_of
-from taskpulse.sources.extract import Extract
+from taskpulse.sources.extract import as_extract
 from taskpulse.sources.tables import write_table
 
 
 def _dataset(spark: SparkSession, source: str, as_of) -> DataFrame:
-    return ds.analytical_dataset(Extract(spark, source), resolve_as_of(as_of))
+    return ds.analytical_dataset(as_extract(spark, source), resolve_as_of(as_of))
 
 
 def kpi_organization(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -57,7 +57,7 @@ def department_overdue_from_raw(spark: SparkSession, source: str, as_of=None) ->
     """Departments by overdue rate, straight from the raw task, position and department
     tables: the smallest plan that answers the question."""
     as_of = resolve_as_of(as_of)
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     tasks = ex.current("tasks_task", ["id", "position_id", "status", "end_date",
                                       "actual_end_date", "updated_date"])
     pos = ex.current("basedata_position", ["id", "department_id"])

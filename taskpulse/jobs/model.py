@@ -12,7 +12,7 @@ from taskpulse.functions import COMPLETED
 from taskpulse.operators import metrics
 from taskpulse.plans import explore, features, gates, model
 from taskpulse.session import output_path, resolve_as_of
-from taskpulse.sources.extract import Extract
+from taskpulse.sources.extract import as_extract
 from taskpulse.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ class Training:
 
     def __init__(self, spark: SparkSession, source: str, as_of=None, train_frac: float = 0.8):
         self.spark = spark
-        self.extract = Extract(spark, source)
+        self.extract = as_extract(spark, source)
         self.as_of = resolve_as_of(as_of)
         self.train_frac = train_frac
         self._features = None
@@ -46,7 +46,10 @@ class Training:
     @property
     def design(self) -> model.Design:
         if self._design is None:
-            self._design = model.design(self.features, self.split)
+            d = model.design(self.features, self.split)
+            # Stored once: class counts, fitting, scoring and reports all read it.
+            d.matrix = write_table(d.matrix, "design_matrix")
+            self._design = d
         return self._design
 
     def kept(self) -> DataFrame:
@@ -58,11 +61,11 @@ class Training:
 
 
 def feat_eligible_population(spark: SparkSession, source: str) -> DataFrame:
-    return features.population(Extract(spark, source))
+    return features.population(as_extract(spark, source))
 
 
 def feat_revision_count(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     pop = features.population(ex).select("task_id", "prediction_date")
     history = ex.raw("tasks_task_history", ["history_relation_id", "history_date"])
     return features.with_revision_count(pop, history).select("task_id",
@@ -70,16 +73,16 @@ def feat_revision_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feat_started_late(spark: SparkSession, source: str) -> DataFrame:
-    pop = features.population(Extract(spark, source))
+    pop = features.population(as_extract(spark, source))
     return features.with_started_late(pop).select("task_id", "started_late", "started_late_cat")
 
 
 def feat_start_unknown_reason(spark: SparkSession, source: str) -> DataFrame:
-    return features.start_unknown_reason(features.population(Extract(spark, source)))
+    return features.start_unknown_reason(features.population(as_extract(spark, source)))
 
 
 def feat_employee_workload(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     tasks = ex.current("tasks_task", ["id", "position_id", "status", "start_date", "end_date",
                                       "derived_from_cross_department_assignment_id",
                                       "actual_start_date", "actual_end_date", "is_overdue",
@@ -96,7 +99,7 @@ def feat_table(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def check_population_runway(spark: SparkSession, source: str) -> DataFrame:
-    return gates.population_runway(features.population(Extract(spark, source)))
+    return gates.population_runway(features.population(as_extract(spark, source)))
 
 
 def ml_time_split(spark: SparkSession, source: str, as_of=None,
@@ -256,9 +259,11 @@ def score_open_tasks(spark: SparkSession, source: str, as_of=None,
     no `model_path` is given) and store the flagged list as a table."""
     as_of = resolve_as_of(as_of)
     if model_path is None:
-        model_path = train_overdue_model(spark, source, as_of).path
+        trained = train_overdue_model(spark, source, as_of)
+        model_path, feats = trained.path, trained.run.features
+    else:
+        feats = Training(spark, source, as_of).features
     saved = model.load(spark, model_path)
-    feats = features.feature_table(Extract(spark, source), as_of)
     open_rows = feats.filter(F.col("status").isNotNull()
                              & (F.col("status") != F.lit(COMPLETED))
                              & (F.to_date(F.col("prediction_date")) <= F.lit(as_of)))

@@ -11,7 +11,7 @@ from taskpulse.functions import is_completed
 from taskpulse.plans import dataset as ds
 from taskpulse.plans import gates, profile, quality
 from taskpulse.session import resolve_as_of
-from taskpulse.sources.extract import Extract
+from taskpulse.sources.extract import Extract, as_extract
 from taskpulse.sources.tables import write_table
 
 
@@ -20,36 +20,36 @@ def _tasks(ex: Extract) -> DataFrame:
 
 
 def profile_key_counts(spark: SparkSession, source: str) -> DataFrame:
-    return profile.key_counts(Extract(spark, source))
+    return profile.key_counts(as_extract(spark, source))
 
 
 def profile_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    return profile.exact_duplicates(Extract(spark, source))
+    return profile.exact_duplicates(as_extract(spark, source))
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
     """Missing-value profile of the ten main tables, stored as a table."""
-    return write_table(profile.columns_profile(Extract(spark, source)), "column_profile")
+    return write_table(profile.columns_profile(as_extract(spark, source)), "column_profile")
 
 
 def profile_sparse_columns(spark: SparkSession, source: str, pct: float = 80.0) -> DataFrame:
-    return profile.sparse_columns(profile.columns_profile(Extract(spark, source)), pct)
+    return profile.sparse_columns(profile.columns_profile(as_extract(spark, source)), pct)
 
 
 def profile_date_range(spark: SparkSession, source: str) -> DataFrame:
-    return profile.date_range(Extract(spark, source))
+    return profile.date_range(as_extract(spark, source))
 
 
 def profile_key_counts_approx(spark: SparkSession, source: str) -> DataFrame:
-    return profile.approx_key_counts(Extract(spark, source))
+    return profile.approx_key_counts(as_extract(spark, source))
 
 
 def dq_join_fanout(spark: SparkSession, source: str) -> DataFrame:
-    return quality.raw_join_fanout(Extract(spark, source))
+    return quality.raw_join_fanout(as_extract(spark, source))
 
 
 def dq_hierarchy_row_count(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.hierarchy_row_count(
         ex.current("tasks_task", ["id", "major_activity_id"]),
         ex.current("tasks_major_activity", ["id", "kpi_id"]),
@@ -60,16 +60,16 @@ def dq_hierarchy_row_count(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_tasks_without_position(spark: SparkSession, source: str) -> DataFrame:
     return quality.tasks_without_position(
-        Extract(spark, source).current("tasks_task", ["id", "position_id"]))
+        as_extract(spark, source).current("tasks_task", ["id", "position_id"]))
 
 
 def dq_positions_without_users(spark: SparkSession, source: str) -> DataFrame:
     return quality.positions_without_users(
-        Extract(spark, source).current("basedata_position", ["id", "user_id"]))
+        as_extract(spark, source).current("basedata_position", ["id", "user_id"]))
 
 
 def dq_tasks_inactive_users(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.tasks_inactive_users(
         ex.current("tasks_task", ["id", "position_id"]),
         ex.current("basedata_position", ["id", "user_id"]),
@@ -77,35 +77,35 @@ def dq_tasks_inactive_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_users_without_valid_position(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.users_without_valid_position(
         ex.current("users_user", ["id", "current_position_id"]),
         ex.current("basedata_position", ["id"]))
 
 
 def dq_invalid_dates(spark: SparkSession, source: str) -> DataFrame:
-    return quality.invalid_dates(_tasks(Extract(spark, source)))
+    return quality.invalid_dates(_tasks(as_extract(spark, source)))
 
 
 def dq_overdue_consistency(spark: SparkSession, source: str,
                            as_of: dt.date | str | None = None) -> DataFrame:
-    return quality.overdue_consistency(_tasks(Extract(spark, source)), resolve_as_of(as_of))
+    return quality.overdue_consistency(_tasks(as_extract(spark, source)), resolve_as_of(as_of))
 
 
 def dq_overdue_by_date_source(spark: SparkSession, source: str,
                               as_of: dt.date | str | None = None) -> DataFrame:
-    return quality.overdue_by_date_source(_tasks(Extract(spark, source)), resolve_as_of(as_of))
+    return quality.overdue_by_date_source(_tasks(as_extract(spark, source)), resolve_as_of(as_of))
 
 
 def dq_department_consistency(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.department_consistency(
         ex.current("tasks_task", ["id", "position_id", "department_id"]),
         ex.current("basedata_position", ["id", "department_id"]))
 
 
 def dq_invalid_department_refs(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.invalid_department_refs(
         ex.current("tasks_task", ["id", "department_id"]),
         ex.current("basedata_position", ["id", "department_id"]),
@@ -113,26 +113,26 @@ def dq_invalid_department_refs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_invalid_major_activity(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.invalid_major_activity(ex.current("tasks_task", ["id", "major_activity_id"]),
                                           ex.current("tasks_major_activity", ["id"]))
 
 
 def dq_completed_with_open_subtasks(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.completed_with_open_subtasks(
         ex.current("tasks_task", ["id", "status"]),
         ex.current("tasks_sub_task", ["id", "task_id", "status"]))
 
 
 def dq_orphaned_subtasks(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.orphaned_subtasks(ex.current("tasks_sub_task", ["id", "task_id"]),
                                      ex.current("tasks_task", ["id"]))
 
 
 def dq_subtasks_outside_parent(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return quality.subtasks_outside_parent(
         ex.current("tasks_sub_task", ["id", "task_id", "start_date", "end_date"]),
         ex.current("tasks_task", ["id", "start_date", "end_date"]))
@@ -140,7 +140,7 @@ def dq_subtasks_outside_parent(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_missing_department(spark: SparkSession, source: str,
                           as_of: dt.date | str | None = None) -> DataFrame:
-    dataset = ds.analytical_dataset(Extract(spark, source), resolve_as_of(as_of))
+    dataset = ds.analytical_dataset(as_extract(spark, source), resolve_as_of(as_of))
     return quality.missing_department(dataset)
 
 
@@ -148,7 +148,7 @@ def quality_audit_report(spark: SparkSession, source: str,
                          as_of: dt.date | str | None = None) -> DataFrame:
     """Every audit count as one (check, observed) row, stored as a table, together with the
     stored key-count and column profiles of the raw tables."""
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     as_of = resolve_as_of(as_of)
     # The current task table feeds most checks: store it once and read it back.
     tasks = write_table(_tasks(ex), "audit_current_tasks")
@@ -159,7 +159,7 @@ def quality_audit_report(spark: SparkSession, source: str,
 
 
 def drop_impossible_dates(spark: SparkSession, source: str) -> DataFrame:
-    tasks = Extract(spark, source).current("tasks_task")
+    tasks = as_extract(spark, source).current("tasks_task")
     bad = ((F.col("end_date") < F.col("start_date"))
            | (F.col("actual_end_date") < F.col("actual_start_date"))
            | (F.col("actual_end_date") < F.col("start_date")))
@@ -167,7 +167,7 @@ def drop_impossible_dates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def flag_incomplete_subtasks(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     tasks = ex.current("tasks_task", ["id", "status"])
     flagged = quality.completed_with_open_rows(
         tasks, ex.current("tasks_sub_task", ["id", "task_id", "status"]))
@@ -181,13 +181,13 @@ def flag_incomplete_subtasks(spark: SparkSession, source: str) -> DataFrame:
 def check_one_row_per_task(spark: SparkSession, source: str,
                            as_of: dt.date | str | None = None) -> DataFrame:
     return gates.one_row_per_task(
-        ds.analytical_dataset(Extract(spark, source), resolve_as_of(as_of)))
+        ds.analytical_dataset(as_extract(spark, source), resolve_as_of(as_of)))
 
 
 def check_label_computable(spark: SparkSession, source: str,
                            as_of: dt.date | str | None = None) -> DataFrame:
     return gates.label_computable(
-        ds.analytical_dataset(Extract(spark, source), resolve_as_of(as_of)))
+        ds.analytical_dataset(as_extract(spark, source), resolve_as_of(as_of)))
 
 
 def check_department_conflicts(spark: SparkSession, source: str, limit: int = 31) -> DataFrame:
@@ -195,6 +195,6 @@ def check_department_conflicts(spark: SparkSession, source: str, limit: int = 31
 
 
 def check_no_orphaned_subtasks(spark: SparkSession, source: str) -> DataFrame:
-    ex = Extract(spark, source)
+    ex = as_extract(spark, source)
     return gates.no_orphaned_subtasks(ex.current("tasks_sub_task", ["id", "task_id"]),
                                       ex.current("tasks_task", ["id"]))

@@ -66,7 +66,7 @@ def columns_profile(extract: Extract, tables: Sequence[str] = MAIN_TABLES) -> Da
     """Missing values of every column of each table reduced to one row per id."""
     frames = []
     for t in tables:
-        stored = extract.spark.read.format(extract.fmt).load(extract.path(t)).columns
+        stored = extract.stored_columns(t)
         frames.append(column_profile(extract.current(t, stored), t))
     return _stack(frames)
 
@@ -81,7 +81,7 @@ def date_range(extract: Extract, tables: Sequence[str] = MAIN_TABLES) -> DataFra
     """Earliest and latest `created_date` of each raw table that has the column."""
     frames = []
     for t in tables:
-        stored = extract.spark.read.format(extract.fmt).load(extract.path(t)).columns
+        stored = extract.stored_columns(t)
         if "created_date" not in stored:
             continue
         frames.append(extract.raw(t, ["created_date"]).agg(

@@ -28,6 +28,10 @@ class Extract:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}{self.suffix}"
 
+    def stored_columns(self, table: str) -> list[str]:
+        """Every column of the table as stored, declared or not."""
+        return self.spark.read.format(self.fmt).load(self.path(table)).columns
+
     def raw(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The table as stored, with its declared columns (or the given subset)."""
         wanted = list(columns) if columns else SCHEMAS[table].fieldNames()
@@ -69,3 +73,44 @@ cur_department AS (SELECT DISTINCT ON (id) * FROM basedata_department WHERE id I
 cur_position AS (SELECT DISTINCT ON (id) * FROM basedata_position WHERE id IS NOT NULL),
 cur_user AS (SELECT DISTINCT ON (id) * FROM users_user WHERE id IS NOT NULL)
 """
+
+
+class JdbcExtract(Extract):
+    """An extract read from a database over JDBC.
+
+    Each table is read with `spark.read.jdbc`, selecting only the requested columns in the
+    pushed-down query.  Large tables are split into parallel reads either by
+    `predicates[table]` (a list of WHERE clauses, one per partition, e.g. date ranges)
+    or by a numeric `partition_columns[table]` with bounds.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
+                 predicates: dict[str, list[str]] | None = None,
+                 partition_columns: dict[str, tuple[str, int, int, int]] | None = None):
+        super().__init__(spark, url, fmt="jdbc", suffix="")
+        self.url = url
+        self.properties = dict(properties)
+        self.predicates = predicates or {}
+        self.partition_columns = partition_columns or {}
+
+    def stored_columns(self, table: str) -> list[str]:
+        return SCHEMAS[table].fieldNames()
+
+    def raw(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        wanted = list(columns) if columns else SCHEMAS[table].fieldNames()
+        query = f"(SELECT {', '.join(wanted)} FROM {table}) AS src"
+        reader = self.spark.read
+        if table in self.predicates:
+            return reader.jdbc(self.url, query, predicates=self.predicates[table],
+                               properties=self.properties)
+        if table in self.partition_columns:
+            column, lower, upper, parts = self.partition_columns[table]
+            return reader.jdbc(self.url, query, column=column, lowerBound=lower,
+                               upperBound=upper, numPartitions=parts,
+                               properties=self.properties)
+        return reader.jdbc(self.url, query, properties=self.properties)
+
+
+def as_extract(spark: SparkSession, source: str | Extract) -> Extract:
+    """Accept a folder of Parquet tables or an already built extract (e.g. JDBC)."""
+    return source if isinstance(source, Extract) else Extract(spark, source)

@@ -16,26 +16,38 @@ from pyspark.sql import types as T
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, partitions: int | None = None) -> DataFrame:
-    """Add `cum_<col>` (inclusive running sum in `order_col` order) for each value column.
+                   descending: bool = False, partitions: int | None = None,
+                   group: str | None = None) -> DataFrame:
+    """Add `cum_<col>` (inclusive running sum in `order_col` order, within `group` when
+    given) for each value column.
 
-    `order_col` must be unique in `df` (aggregate per value first).  Rows are range
-    partitioned on `order_col`; each partition sums its own rows in order and adds the
-    totals of all partitions before it, which form a table with one row per partition.
+    `order_col` must be unique in `df` within a group (aggregate per value first).  Rows
+    are range partitioned on (group, order_col), so even one very large group is spread
+    over many partitions; each partition sums its own rows in order and adds the totals
+    of the earlier partitions of the same group, a table with one row per partition and
+    group.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
-    part_totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_pt_{c}") for c in value_cols])
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    gcols = [group] if group else []
+    ranged = (df.repartitionByRange(n, *[F.col(g).asc() for g in gcols], key)
+              .withColumn("_part", F.spark_partition_id()))
+    part_totals = ranged.groupBy("_part", *gcols).agg(
+        *[F.sum(c).alias(f"_pt_{c}") for c in value_cols])
+    before = Window.partitionBy(*gcols).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = part_totals.select(
-        F.col("_part").alias("_opart"),
+        F.col("_part").alias("_opart"), *[F.col(g).alias(f"_og_{g}") for g in gcols],
         *[F.coalesce(F.sum(f"_pt_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
           for c in value_cols])
-    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
+    within = Window.partitionBy("_part", *gcols).orderBy(key).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_loc_{c}") for c in value_cols])
-    joined = local.join(F.broadcast(offsets), local["_part"] == offsets["_opart"], "left")
+    cond = local["_part"] == offsets["_opart"]
+    for g in gcols:
+        cond = cond & local[g].eqNullSafe(offsets[f"_og_{g}"])
+    # One row per partition and group: bounded by the partition count times the groups.
+    joined = local.join(F.broadcast(offsets), cond, "left")
     return joined.select(
         *df.columns,
         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in value_cols])
@@ -53,14 +65,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     gcols = [group] if group else []
     vals = df.filter(F.col(value).isNotNull())
     per = vals.groupBy(*gcols, value).agg(F.count(F.lit(1)).alias("_c"))
-    if group:
-        order = Window.partitionBy(group).orderBy(value).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        cum = per.withColumn("_cum", F.sum("_c").over(order))
-    else:
-        # Distinct values may be as many as rows: use range-partitioned running totals.
+    if not group:
         per = per.withColumn("_g", F.lit(0))
-        cum = running_totals(per, value, ["_c"]).withColumnRenamed("cum__c", "_cum")
+    # Distinct values may be nearly as many as rows: range-partitioned running totals.
+    cum = running_totals(per, value, ["_c"], group=group).withColumnRenamed("cum__c", "_cum")
     cum = cum.withColumn("_prev", F.col("_cum") - F.col("_c"))
     by = gcols if group else ["_g"]
     totals = per.groupBy(*by).agg(F.sum("_c").alias("_n"))

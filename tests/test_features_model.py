@@ -239,3 +239,20 @@ def test_threshold_report_rounds(spark):
     r = metrics.threshold_report(df, [0.4]).first()
     assert (r["precision"], r["recall"], r["f1"], r["accuracy"]) == (0.667, 1.0, 0.8, 0.75)
     assert r["review_workload"] == 3
+
+
+def test_grouped_running_totals_and_medians(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice(["a", "b", "b", "b", None]), v) for v in rng.sample(range(50000), 2000)]
+    df = spark.createDataFrame(rows, "g string, k long").withColumn("x", F.col("k") % 5)
+    got = {(r["g"], r["k"]): r["cum_x"]
+           for r in running_totals(df, "k", ["x"], group="g", partitions=6).collect()}
+    for g in ("a", "b", None):
+        total = 0
+        for k in sorted(k for gg, k in rows if gg == g):
+            total += k % 5
+            assert got[(g, k)] == total
+    med = {r["g"]: r["m"] for r in
+           exact_quantiles(df, "k", [0.5], group="g", names=["m"]).collect()}
+    for g in ("a", "b"):
+        assert med[g] == pytest.approx(float(np.median([k for gg, k in rows if gg == g])))

@@ -98,24 +98,40 @@ def task_employees(tasks: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def with_employee_workload(population: DataFrame, tasks: DataFrame,
-                           positions: DataFrame) -> DataFrame:
-    """`employee_active_workload`: the same employee's other tasks that are not completed
-    (NULL status counts as open) and whose planned interval covers the checkpoint.
-
-    Uses each task's current status, as the source analysis does.
+                           positions: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """`employee_active_workload`: the same employee's other open tasks whose planned
+    interval covers the checkpoint.
+
+    By default a task is open when its current status is not 'completed' (NULL counts as
+    open), which reads past the checkpoint: a task finished since then no longer counts.
+    With `point_in_time`, a completed task with a recorded actual end also counts as open
+    on the days before that end, so the count uses only what was true at the checkpoint.
     """
-    all_tasks = task_employees(tasks.select("id", "position_id", "status", "start_date",
-                                            "end_date"), positions)
-    open_tasks = all_tasks.filter(~F.col("status").eqNullSafe(F.lit(COMPLETED)))
-    emp = task_employees(population.select("task_id", "position_id", "status",
-                                           "planned_start_date", "planned_end_date",
-                                           "prediction_date"), positions)
+    cols = ["id", "position_id", "status", "start_date", "end_date"]
+    if point_in_time:
+        cols.append("actual_end_date")
+    all_tasks = task_employees(tasks.select(*cols), positions)
+    not_done = ~F.col("status").eqNullSafe(F.lit(COMPLETED))
+    if point_in_time:
+        done_later = F.col("status").eqNullSafe(F.lit(COMPLETED)) \
+            & F.col("actual_end_date").isNotNull()
+        open_tasks = all_tasks.filter(not_done | done_later).withColumn(
+            "end_date", F.when(not_done, F.col("end_date")).otherwise(
+                F.least(F.col("end_date"), F.date_sub(F.col("actual_end_date"), 1))))
+    else:
+        open_tasks = all_tasks.filter(not_done)
+    emp_cols = ["task_id", "position_id", "status", "planned_start_date", "planned_end_date",
+                "prediction_date"] + (["actual_end_date"] if point_in_time else [])
+    emp = task_employees(population.select(*emp_cols), positions)
     emp = emp.withColumn("_checkpoint", checkpoint_date())
     counted = intervals_covering(emp, "employee", "_checkpoint", open_tasks, "employee",
                                  "start_date", "end_date", "_covering")
     # An eligible task always covers its own checkpoint, so an open one counted itself.
-    self_open = (~F.col("status").eqNullSafe(F.lit(COMPLETED))
-                 & (F.col("planned_start_date") <= F.col("_checkpoint"))
+    self_open = ~F.col("status").eqNullSafe(F.lit(COMPLETED))
+    if point_in_time:
+        self_open = self_open | (F.col("status").eqNullSafe(F.lit(COMPLETED))
+                                 & (F.col("actual_end_date") > F.col("_checkpoint")))
+    self_open = (self_open & (F.col("planned_start_date") <= F.col("_checkpoint"))
                  & (F.col("planned_end_date") >= F.col("_checkpoint"))).cast("long")
     workload = counted.select(
         F.col("task_id").alias("_wid"),
@@ -126,8 +142,13 @@ def with_employee_workload(population: DataFrame, tasks: DataFrame,
         .drop("_wid")
 
 
-def feature_table(extract: Extract, as_of: dt.date, horizon_days: int = 7) -> DataFrame:
-    """Eligible tasks with every point-in-time feature and the overdue label at `as_of`."""
+def feature_table(extract: Extract, as_of: dt.date, horizon_days: int = 7,
+                  point_in_time_workload: bool = False) -> DataFrame:
+    """Eligible tasks with every point-in-time feature and the overdue label at `as_of`.
+
+    `point_in_time_workload` switches the workload to the mode that does not read task
+    statuses from after the checkpoint (see `with_employee_workload`).
+    """
     tasks = extract.current("tasks_task", _TASK_COLUMNS)
     positions = extract.current("basedata_position", ["id", "user_id"])
     history = extract.raw("tasks_task_history", ["history_relation_id", "history_date"])
@@ -137,7 +158,7 @@ def feature_table(extract: Extract, as_of: dt.date, horizon_days: int = 7) -> Da
         updated_date="updated_date")).drop("updated_date")
     pop = with_revision_count(pop, history)
     pop = with_started_late(pop)
-    pop = with_employee_workload(pop, tasks, positions)
+    pop = with_employee_workload(pop, tasks, positions, point_in_time_workload)
     return pop.select(*FEATURE_COLUMNS)
 
 

@@ -256,3 +256,27 @@ def test_grouped_running_totals_and_medians(spark):
            exact_quantiles(df, "k", [0.5], group="g", names=["m"]).collect()}
     for g in ("a", "b"):
         assert med[g] == pytest.approx(float(np.median([k for gg, k in rows if gg == g])))
+
+
+def test_point_in_time_workload_counts_tasks_finished_later(spark, scratch):
+    rows = {
+        "tasks_task": [
+            task(1, D(2026, 6, 1), D(2026, 6, 30), position_id=10),
+            # Completed after the checkpoint (06-08): open then, closed now.
+            task(2, D(2026, 6, 1), D(2026, 6, 20), position_id=10, status="completed",
+                 actual_end=D(2026, 6, 15)),
+            # Completed on the checkpoint day: no longer open at that midnight's date.
+            task(3, D(2026, 6, 1), D(2026, 6, 20), position_id=10, status="completed",
+                 actual_end=D(2026, 6, 8)),
+            task(4, D(2026, 6, 1), D(2026, 6, 20), position_id=10, status="completed"),
+        ],
+        "basedata_position": [position(10, user_id=1)],
+    }
+    ex = Extract(spark, write_extract(spark, scratch, rows))
+    current = {r["task_id"]: r["employee_active_workload"]
+               for r in features.feature_table(ex, AS_OF).collect()}
+    pit = {r["task_id"]: r["employee_active_workload"]
+           for r in features.feature_table(ex, AS_OF, point_in_time_workload=True).collect()}
+    assert current[1] == 0
+    assert pit[1] == 1
+    assert pit[2] == 1

@@ -33,8 +33,12 @@ class Training:
     @property
     def features(self) -> DataFrame:
         if self._features is None:
-            self._features = write_table(features.feature_table(self.extract, self.as_of),
-                                         "feature_table")
+            # The current tasks feed the population, the workload intervals and the
+            # employee lookup: reduce them once and store them.
+            tasks = write_table(self.extract.current("tasks_task", features.TASK_INPUT_COLUMNS),
+                                "feature_current_tasks")
+            self._features = write_table(
+                features.feature_table(self.extract, self.as_of, tasks=tasks), "feature_table")
         return self._features
 
     @property

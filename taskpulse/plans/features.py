@@ -28,7 +28,7 @@ FEATURE_COLUMNS = POPULATION_COLUMNS + [
     "calculated_overdue",
 ]
 
-_TASK_COLUMNS = [
+TASK_INPUT_COLUMNS = [
     "id", "start_date", "end_date", "actual_start_date", "actual_end_date", "status",
     "is_overdue", "weight", "is_planned", "position_id", "department_id",
     "derived_from_cross_department_assignment_id", "created_date", "updated_date",
@@ -143,13 +143,17 @@ def with_employee_workload(population: DataFrame, tasks: DataFrame,
 
 
 def feature_table(extract: Extract, as_of: dt.date, horizon_days: int = 7,
-                  point_in_time_workload: bool = False) -> DataFrame:
+                  point_in_time_workload: bool = False,
+                  tasks: DataFrame | None = None) -> DataFrame:
     """Eligible tasks with every point-in-time feature and the overdue label at `as_of`.
 
     `point_in_time_workload` switches the workload to the mode that does not read task
-    statuses from after the checkpoint (see `with_employee_workload`).
+    statuses from after the checkpoint (see `with_employee_workload`).  `tasks` may be a
+    stored copy of the current tasks (`TASK_INPUT_COLUMNS`), which the plan reads several
+    times; by default they are reduced from the extract.
     """
-    tasks = extract.current("tasks_task", _TASK_COLUMNS)
+    if tasks is None:
+        tasks = extract.current("tasks_task", TASK_INPUT_COLUMNS)
     positions = extract.current("basedata_position", ["id", "user_id"])
     history = extract.raw("tasks_task_history", ["history_relation_id", "history_date"])
     pop = eligible_population(tasks, horizon_days, keep_label_inputs=True)
@@ -163,5 +167,5 @@ def feature_table(extract: Extract, as_of: dt.date, horizon_days: int = 7,
 
 
 def population(extract: Extract, horizon_days: int = 7) -> DataFrame:
-    tasks = extract.current("tasks_task", _TASK_COLUMNS)
+    tasks = extract.current("tasks_task", TASK_INPUT_COLUMNS)
     return eligible_population(tasks, horizon_days)

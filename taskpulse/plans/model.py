@@ -232,11 +232,11 @@ def fit(train: DataFrame, state: FittedState) -> GBTClassificationModel:
     data = assembler.transform(train).select("features", "label", "sample_weight")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Node ids are cached between levels, and the boosting state is checkpointed every
-        # 20 rounds so a lost executor never replays more than 20 rounds of lineage.
+        # The boosting state is checkpointed every 20 rounds, so a lost executor never
+        # replays more than 20 rounds of lineage.  (Caching node ids does not pay off for
+        # trees of depth 3.)
         gbt = GBTClassifier(featuresCol="features", labelCol="label",
-                            weightCol="sample_weight", cacheNodeIds=True,
-                            checkpointInterval=20, **GBT_PARAMS)
+                            weightCol="sample_weight", checkpointInterval=20, **GBT_PARAMS)
         return gbt.fit(data)
     finally:
         data.unpersist()

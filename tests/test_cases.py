@@ -183,3 +183,17 @@ def test_department_overdue_from_raw_merges_namesakes(spark, small_extract):
     rows = {r["department_name"]: tuple(r)[1:]
             for r in kpi.department_overdue_from_raw(spark, small_extract, AS_OF).collect()}
     assert rows == {"Ops": (2, 2, 100.0)}
+
+
+def test_approx_key_counts_within_bounds(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    approx = {r["table_name"]: r for r in quality.profile_key_counts_approx(spark, src).collect()}
+    ex = Extract(spark, src)
+    for table, row in approx.items():
+        key = SCHEMAS[table].fieldNames()[0]
+        exact = ex.raw(table, [key]).agg(F.count_distinct(key), F.count("*")).first()
+        assert row["raw_rows"] == exact[1]
+        if exact[0] < 100:
+            assert row["approx_distinct_ids"] == exact[0]
+        else:
+            assert abs(row["approx_distinct_ids"] - exact[0]) <= 0.05 * exact[0]

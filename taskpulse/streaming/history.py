@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators.dedupe import latest_by_key
 from taskpulse.sources.schemas import SCHEMAS
+from taskpulse.streaming import layers
+
+COUNT_COLUMNS = ["history_relation_id", "num_revisions", "last_change_at"]
 
 
 def revision_counts_stream(history: DataFrame) -> DataFrame:
@@ -24,17 +27,28 @@ def revision_counts_stream(history: DataFrame) -> DataFrame:
 
 def _writer(table_root: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table_root}/batch={batch_id:09d}"))
+        batch.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(
+            layers.batch_path(table_root, batch_id))
     return write_batch
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows.select(*COUNT_COLUMNS, "batch"), "history_relation_id",
+                         "batch").drop("batch")
+
+
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The counts table: each task's row from the latest batch that changed it."""
-    updates = spark.read.parquet(table_root)
-    return latest_by_key(updates.select("history_relation_id", "num_revisions",
-                                        "last_change_at", "_batch"),
-                         "history_relation_id", "_batch").drop("_batch")
+    rows = layers.read_rows(spark, table_root)
+    if rows is None:
+        return spark.createDataFrame([], "history_relation_id bigint, num_revisions bigint, "
+                                         "last_change_at timestamp")
+    return _latest(rows)
+
+
+def compact(spark: SparkSession, table_root: str) -> int | None:
+    """Snapshot the counts so later reads skip the batches already folded in."""
+    return layers.compact(spark, table_root, _latest)
 
 
 def run(spark: SparkSession, history_path: str, checkpoint: str, table_root: str,

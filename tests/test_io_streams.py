@@ -71,11 +71,14 @@ def test_history_stream_restarts_without_loss_or_double_counting(spark, scratch)
     # One stream over a folder that grows between runs, restarted from its checkpoint
     # after each arrival; a restart with nothing new must change nothing.
     landing = f"{scratch}/landing"
-    for rows in batches + [[]]:
+    for i, rows in enumerate(batches + [[]]):
         if rows:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         history.run(spark, landing, f"{scratch}/c", f"{scratch}/t",
                     max_files_per_trigger=1).awaitTermination()
+        if i == 1:
+            # Compacting between runs changes no count.
+            history.compact(spark, f"{scratch}/t")
     got = {r[0]: (r[1], r[2]) for r in history.read_counts(spark, f"{scratch}/t").collect()}
     everything = [r for rows in batches for r in rows]
     want = {}
@@ -100,6 +103,8 @@ def test_task_state_stream_keeps_latest_version(spark, scratch):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
         task_state.run(spark, src, f"{scratch}/ckpt", f"{scratch}/state",
                        max_files_per_trigger=1).awaitTermination()
+        if i == 1:
+            task_state.compact(spark, f"{scratch}/state")
     state = {r["id"]: r for r in task_state.read_state(spark, f"{scratch}/state", AS_OF)
              .collect()}
     assert state[1]["status"] == "completed" and state[1]["calculated_overdue"] is True

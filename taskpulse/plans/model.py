@@ -28,7 +28,7 @@ BASE_FEATURES = [
     "employee_active_workload",
 ]
 
-# Reference hyperparameters: 100 trees of depth 3, learning rate 0.1, seed 42.
+# Model hyperparameters: 100 trees of depth 3, learning rate 0.1, seed 42.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42}
 
 

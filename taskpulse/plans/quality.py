@@ -1,7 +1,7 @@
 """Data-quality audit of a raw extract.
 
-Each check is built as the frame of offending rows and counted from it; the reference
-policy is to flag problems, not to fix them.  Inputs are reduced to one row per id
+Each check is built as the frame of offending rows and counted from it: the audit flags
+problems and never fixes them.  Inputs are reduced to one row per id
 unless a check says it works on raw rows.
 """
 

@@ -146,6 +146,7 @@ def analytical_dataset(extract: Extract, as_of: dt.date) -> DataFrame:
     org = organisation_links(extract)
     t = (t.withColumnRenamed("position_id", "_pos_ref")
          .withColumnRenamed("major_activity_id", "_act_ref"))
+    # Few tasks lack these keys; AQE splits any skewed partition of these joins.
     t = t.join(hier, t["_act_ref"] == hier["activity_id"], "left")
     t = t.join(org, t["_pos_ref"] == org["org_position_id"], "left")
     return t.select(

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taskpulse.operators.joins import left_join_nonnull
 from taskpulse.operators.ordered import exact_quantiles
 from taskpulse.plans.gates import LEAKAGE_COLUMNS
 
@@ -118,7 +119,7 @@ def target_encode(kept: DataFrame, rates: DataFrame, fallback: float | None,
                   key: str = "department_id",
                   out_col: str = "dept_historical_overdue_rate") -> DataFrame:
     """Attach each row's key rate, or the fallback when the key is NULL or unseen."""
-    joined = kept.join(rates, kept[key] == rates["_rate_key"], "left")
+    joined = left_join_nonnull(kept, rates, key, "_rate_key")
     return joined.withColumn(out_col, F.coalesce(F.col("_rate"),
                                                  F.lit(fallback).cast("double"))) \
         .drop("_rate_key", "_rate")
@@ -302,7 +303,7 @@ def impute_by_group(kept: DataFrame, key: str = "department_id",
                                  group=key, names=["_gmed"])
                  .withColumnRenamed(key, "_gkey"))
     overall = exact_quantiles(train, value, [0.5], names=["_all"]).first()["_all"]
-    joined = kept.join(per_group, kept[key] == per_group["_gkey"], "left")
+    joined = left_join_nonnull(kept, per_group, key, "_gkey")
     filled = F.coalesce(F.col(value).cast("double"), F.col("_gmed"),
                         F.lit(overall).cast("double"))
     return joined.select("task_id", "split", filled.alias("task_weight_filled"))

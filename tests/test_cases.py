@@ -197,3 +197,15 @@ def test_approx_key_counts_within_bounds(spark, data_root):
             assert row["approx_distinct_ids"] == exact[0]
         else:
             assert abs(row["approx_distinct_ids"] - exact[0]) <= 0.05 * exact[0]
+
+
+def test_left_join_nonnull_equals_left_join(spark):
+    from taskpulse.operators.joins import left_join_nonnull
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 30), (4, None), (5, 99)],
+                                 "id long, k long")
+    right = spark.createDataFrame([(10, "a"), (30, "c")], "rk long, v string")
+    got = sorted(map(tuple, left_join_nonnull(left, right, "k", "rk").collect()),
+                 key=lambda r: r[0])
+    want = sorted(map(tuple, left.join(right, left["k"] == right["rk"], "left").collect()),
+                  key=lambda r: r[0])
+    assert got == want

@@ -195,8 +195,7 @@ def train_overdue_model(spark: SparkSession, source: str, as_of=None,
                         model_path: str | None = None) -> TrainedRun:
     run = Training(spark, source, as_of)
     d = run.design
-    neg, pos = model.class_counts(d.matrix)
-    d.state.negatives, d.state.positives = neg, pos
+    neg, pos = d.state.negatives, d.state.positives
     weighted = model.with_class_weights(d.matrix.filter(F.col("split") == F.lit("train")),
                                         neg, pos)
     fitted = model.fit(weighted, d.state)

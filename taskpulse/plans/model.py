@@ -193,9 +193,17 @@ class Design:
 def design(features: DataFrame, split: DataFrame) -> Design:
     """Kept rows of both splits with every encoding fitted on train only."""
     kept = kept_rows(features, split)
-    cats = train_categories(kept)
+    # One pass for the scalars fitted on train: start categories (a handful of values),
+    # the global overdue rate and the class counts.
+    train = F.col("split") == F.lit("train")
+    label = F.col("calculated_overdue")
+    summary = kept.agg(
+        F.collect_set(F.when(train, F.col("started_late_cat"))).alias("cats"),
+        F.avg(F.when(train, label.cast("int"))).alias("g"),
+        F.count_if(train & ~label).alias("neg"), F.count_if(train & label).alias("pos")).first()
+    cats = sorted(summary["cats"])
+    g = summary["g"]
     rates = department_rates(kept)
-    g = global_rate(kept)
     medians = split_medians(kept)
     enc = one_hot(kept, cats)
     enc = target_encode(enc, rates, g)
@@ -204,6 +212,7 @@ def design(features: DataFrame, split: DataFrame) -> Design:
                                     "task_weight", [0.5], names=["m"]).first()["m"])
     cutoff = split.select("cutoff_date").limit(1).collect()
     state = FittedState(categories=cats, global_rate=g, weight_median=train_median,
+                        negatives=int(summary["neg"]), positives=int(summary["pos"]),
                         feature_columns=feature_columns(cats),
                         cutoff_date=str(cutoff[0][0]) if cutoff and cutoff[0][0] else None)
     return Design(prepared, rates, state)

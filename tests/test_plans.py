@@ -55,3 +55,34 @@ def test_filters_and_projections_reach_the_scan(spark, source):
     assert "PushedFilters: [IsNotNull(id)]" in text
     assert "ReadSchema: struct<id:bigint,user_id:bigint>" in text
     assert "ReadSchema: struct<id:bigint,position_id:bigint,updated_date:timestamp>" in text
+
+
+def test_results_do_not_depend_on_join_strategy(spark, source):
+    """With broadcasts off (the plan used when dimensions are large) and tiny partitions
+    (so AQE splits skewed ones), results stay the same."""
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    jobs = [lambda: dataset.analytical_dataset(spark, source, as_of=AS_OF),
+            lambda: model.feat_employee_workload(spark, source),
+            lambda: quality.dq_department_consistency(spark, source)]
+    before = [rows(j()) for j in jobs]
+    keys = ["spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        assert "SortMergeJoin" in plan_text(jobs[0]())
+        after = [rows(j()) for j in jobs]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert before == after

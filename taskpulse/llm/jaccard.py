@@ -9,7 +9,8 @@ most shingles by which a text can differ from a similar one. Two similar texts t
 
 So single tokens index the rare class, and combinations of k neighbours the frequent class,
 for those texts only that consist of frequent shingles. Texts that share an index key are
-compared exactly. A frequent shingle is one that more than a stated share of all texts hold,
+compared, first by marks of a few bits for each shingle, which exclude most that aren't similar,
+then exactly. A frequent shingle is one that more than a stated share of all texts hold,
 which bounds their number; the classes change the work and never the result.
 
 Keys shared by many texts aren't expanded into all pairs: every text is compared with the
@@ -33,6 +34,7 @@ COMBINED = 3
 FREQUENT_SHARE = 1 / 500
 SMALL_KEY = 8
 PACKED_KEYS = 1 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -77,28 +79,29 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets, frequent = _describe(docs, size)
     found = stored(_shared_keys(docs, size, percent, frequent), "keys")
     wide = found.where("b is null").select("key", F.col("a").alias("node"), "n")
-    pairs = found.where("b is not null").select("a", "b")
-    texts = stored(_texts_of(docs, sets, pairs.select("a").union(pairs.select("b"))
-                             .union(wide.select("node")).distinct()), "texts")
-    roots = texts.select("node", F.col("node").alias("root"))
+    pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    nodes = found.select("a").union(found.select("b")).distinct()
+    marks = stored(sets.join(nodes.toDF("node"), "node", "left_semi").dropDuplicates(["node"]), "marks")
+    roots = None
     width = 1
     while True:
-        # The next few texts of each open key meet all its texts outside their component.
+        # The first few texts of each wide key meet all its texts outside their component.
         order = Window.partitionBy("key").orderBy("node")
         hubs = wide.withColumn("place", F.row_number().over(order)).where(F.col("place") <= width) \
             .select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"))
-        by_root = wide.join(roots, "node")
-        hub_roots = hubs.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub")
-        met = by_root.join(hub_roots, "key").where(
-            (F.col("root") != F.col("hub_root"))
-            & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent))
+        met = _rooted(wide, roots).join(
+            _rooted(hubs.withColumnRenamed("hub", "node"), roots).withColumnsRenamed(
+                {"node": "hub", "root": "hub_root"}), "key") \
+            .where((F.col("root") != F.col("hub_root"))
+                   & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent))
         pairs = pairs.union(met.select(F.least("node", "hub"), F.greatest("node", "hub"))).distinct()
-        links = _verified(pairs, texts, size, percent)
-        roots = stored(connected_components(links.union(roots.select("node", "root"))).union(
-            roots.where("node = root").select("node", "root")).groupBy("node").agg(
-                F.min("root").alias("root")), "roots")
+        close = stored(_close(pairs, marks, percent), "close")
+        links = _verified(close, _texts_of(docs, marks, close), size, percent)
+        if roots is not None:
+            links = links.union(roots.select("node", "root"))
+        roots = stored(connected_components(links), "roots")
         rest = wide.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
-        mixed = rest.join(roots, "node").groupBy("key").agg(
+        mixed = _rooted(rest, roots).groupBy("key").agg(
             F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         wide = stored(rest.join(mixed.select("key"), "key", "left_semi"), "open")
         if wide.isEmpty():
@@ -112,8 +115,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         grouped.where("root is null").select("doc_id", "n_shingles", "doc_id"))
 
 
+def _rooted(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """`nodes` with the root of each one's component so far, at first itself."""
+    if roots is None:
+        return nodes.withColumn("root", F.col("node"))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def parity_mark(shingles: np.ndarray) -> bytes:
+    """A bit for each hash bucket: whether it holds an odd number of the shingles.
+
+    Two marks differ in at most as many bits as the sets differ in shingles. There are at least
+    two buckets for each shingle, and 64 at least.
+    """
+    buckets = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits(held.astype(np.uint8) & 1).tobytes()
+
+
 def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """The set id and size of each text, and the sorted frequent shingles.
+    """Size, id and parity mark of the set of each text, and the sorted frequent shingles.
 
     Blocks of texts report shingles that reach the frequent share of the block. Kept are those
     whose reports reach half that share of all texts, so there are at most twice as many as
@@ -123,7 +144,7 @@ def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n, total = [], 0, 0
-        names = ["doc_id", "text_id", "n_shingles", "node", "token", "seen"]
+        names = ["doc_id", "text_id", "n_shingles", "node", "mark", "token", "seen"]
 
         def report() -> pa.RecordBatch:
             token, seen = np.unique(np.concatenate(held), return_counts=True)
@@ -132,7 +153,7 @@ def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             none = pa.nulls(len(token))
             return pa.RecordBatch.from_arrays(
                 [none.cast(id_type), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.int64()),
-                 pa.array(token), pa.array(seen, pa.int64())], names)
+                 none.cast(pa.binary()), pa.array(token), pa.array(seen, pa.int64())], names)
 
         for batch in text_slices(batches):
             id_type = batch["doc_id"].type
@@ -140,6 +161,7 @@ def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_id"], pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([_set_id(x) if len(x) else None for x in sets], pa.int64()),
+                 pa.array([parity_mark(x) if len(x) else None for x in sets], pa.binary()),
                  pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names)
             held += sets
             n += len(sets)
@@ -151,8 +173,8 @@ def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             yield report()
 
     told = stored(docs.withColumn("text_id", F.xxhash64("text")).mapInArrow(
-        describe, f"doc_id {kind}, text_id long, n_shingles long, node long, token long, seen long"), "sets")
-    sets = told.where("token is null").select("doc_id", "text_id", "n_shingles", "node")
+        describe, f"doc_id {kind}, text_id long, n_shingles long, node long, mark binary, token long, seen long"), "sets")
+    sets = told.where("token is null").select("doc_id", "text_id", "n_shingles", "node", "mark")
     least = FREQUENT_SHARE / 2 * sets.count()
     frequent = told.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")) \
         .where(F.col("seen") >= least).select("token").toPandas()["token"]
@@ -275,12 +297,35 @@ def _meet(table: pa.Table, percent: int) -> pa.Table:
         "b": pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(int(wide.sum()), pa.int64())])})
 
 
-def _texts_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One text for each of the given sets."""
-    chosen = sets.join(nodes.toDF("node"), "node", "left_semi").groupBy("node").agg(
-        F.min("text_id").alias("text_id"))
-    return docs.select(F.xxhash64("text").alias("text_id"), "text").join(chosen, "text_id") \
-        .select("node", "text").dropDuplicates(["node"])
+def _close(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets can be similar by their sizes and parity marks."""
+    held = marks.select("node", F.col("n_shingles").alias("n"), "mark")
+
+    def near(n_a: int, n_b: int, mark_a: np.ndarray, mark_b: np.ndarray) -> bool:
+        if len(mark_a) > len(mark_b):
+            mark_a, mark_b = mark_b, mark_a
+        while len(mark_b) > len(mark_a):
+            mark_b = mark_b[:len(mark_b) // 2] ^ mark_b[len(mark_b) // 2:]
+        return int(np.bitwise_count(mark_a ^ mark_b).sum()) * (100 + percent) <= (n_a + n_b) * (100 - percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [[np.frombuffer(x.as_buffer(), np.uint8) for x in batch[name]] for name in ("mark_a", "mark_b")]
+            kept = pa.array([near(*x) for x in zip(batch["n_a"].to_pylist(), batch["n_b"].to_pylist(), *bits)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
+
+    return pairs.join(held.toDF("a", "n_a", "mark_a"), "a").join(held.toDF("b", "n_b", "mark_b"), "b") \
+        .mapInArrow(compare, "a long, b long")
+
+
+def _texts_of(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, text) for each set of the pairs."""
+    nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
+    chosen = stored(marks.join(nodes, "node", "left_semi").select("text_id", "node"), "chosen")
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    return stored(docs.select(F.xxhash64("text").alias("text_id"), "text").join(chosen, "text_id")
+                  .select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -10,8 +10,8 @@ most shingles by which a text can differ from a similar one. Two similar texts t
 So single tokens index the rare class, and combinations of k neighbours the frequent class,
 for those texts only that consist of frequent shingles. Texts that share an index key are
 compared, first by marks of a few bits for each shingle, which exclude most that aren't similar,
-then exactly. A frequent shingle is one that more than a stated share of all texts hold,
-which bounds their number; the classes change the work and never the result.
+then exactly. The frequent class has a bounded number of shingles, those that most texts hold;
+which they are changes the work and never the result.
 
 Keys shared by many texts aren't expanded into all pairs: every text is compared with the
 key's smallest, and only where that leaves a key's texts in several components do further
@@ -31,7 +31,8 @@ from taskpulse.llm.components import connected_components
 from taskpulse.llm.text import Texts, documents, exchange_parts, mix, stored, text_slices
 
 COMBINED = 3
-FREQUENT_SHARE = 1 / 500
+FREQUENT = 1_000_000
+REPEATED = 3
 SMALL_KEY = 8
 PACKED_KEYS = 1 << 20
 BROADCAST_ROWS = 1_000_000
@@ -78,22 +79,27 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sets, frequent = _describe(docs, size)
     found = stored(_shared_keys(docs, size, percent, frequent), "keys")
-    wide = found.where("b is null").select("key", F.col("a").alias("node"), "n")
+    wide = found.where("b is null").select("key", F.col("a").alias("node"), "n", "common")
     pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     nodes = found.select("a").union(found.select("b")).distinct()
     marks = stored(sets.join(nodes.toDF("node"), "node", "left_semi").dropDuplicates(["node"]), "marks")
     roots = None
-    width = 1
+    width = 4
+    # Texts too far from all others under their key need no comparison there.
+    least = wide.groupBy("key").agg(F.min("n").alias("least"))
+    wide = wide.join(least, "key").where(
+        F.col("common") * (100 + percent) >= (F.col("n") + F.col("least")) * percent).drop("least")
     while True:
         # The first few texts of each wide key meet all its texts outside their component.
         order = Window.partitionBy("key").orderBy("node")
         hubs = wide.withColumn("place", F.row_number().over(order)).where(F.col("place") <= width) \
-            .select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"))
+            .select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("common").alias("hub_common"))
         met = _rooted(wide, roots).join(
             _rooted(hubs.withColumnRenamed("hub", "node"), roots).withColumnsRenamed(
                 {"node": "hub", "root": "hub_root"}), "key") \
             .where((F.col("root") != F.col("hub_root"))
-                   & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent))
+                   & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent)
+                   & (F.least("common", "hub_common") * (100 + percent) >= (F.col("n") + F.col("hub_n")) * percent))
         pairs = pairs.union(met.select(F.least("node", "hub"), F.greatest("node", "hub"))).distinct()
         close = stored(_close(pairs, marks, percent), "close")
         links = _verified(close, _texts_of(docs, marks, close), size, percent)
@@ -107,7 +113,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         if wide.isEmpty():
             break
         pairs = pairs.limit(0)
-        width *= 4
+        width *= 8
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.where("root is not null").join(smallest, "root").select(
@@ -136,19 +142,18 @@ def parity_mark(shingles: np.ndarray) -> bytes:
 def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     """Size, id and parity mark of the set of each text, and the sorted frequent shingles.
 
-    Blocks of texts report shingles that reach the frequent share of the block. Kept are those
-    whose reports reach half that share of all texts, so there are at most twice as many as
-    the mean text has shingles over the share.
+    Blocks of texts report the shingles that several of their sets hold; frequent are the
+    `FREQUENT` that most sets hold by these reports.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, total = [], 0, 0
+        held, total = {}, 0
         names = ["doc_id", "text_id", "n_shingles", "node", "mark", "token", "seen"]
 
         def report() -> pa.RecordBatch:
-            token, seen = np.unique(np.concatenate(held), return_counts=True)
-            often = seen >= max(SMALL_KEY, FREQUENT_SHARE * n)
+            token, seen = np.unique(np.concatenate(list(held.values())), return_counts=True)
+            often = seen >= REPEATED
             token, seen = token[often].view(np.int64), seen[often]
             none = pa.nulls(len(token))
             return pa.RecordBatch.from_arrays(
@@ -158,31 +163,34 @@ def _describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
         for batch in text_slices(batches):
             id_type = batch["doc_id"].type
             sets = shingle_sets(Texts(batch["text"]).lowered(), size)
+            nodes = [_set_id(x) if len(x) else None for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_id"], pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([_set_id(x) if len(x) else None for x in sets], pa.int64()),
+                 pa.array(nodes, pa.int64()),
                  pa.array([parity_mark(x) if len(x) else None for x in sets], pa.binary()),
                  pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names)
-            held += sets
-            n += len(sets)
+            held |= dict(zip(nodes, sets))
             total += sum(map(len, sets))
             if total >= 2 * PACKED_KEYS:
                 yield report()
-                held, n, total = [], 0, 0
+                held, total = {}, 0
         if held:
             yield report()
 
     told = stored(docs.withColumn("text_id", F.xxhash64("text")).mapInArrow(
         describe, f"doc_id {kind}, text_id long, n_shingles long, node long, mark binary, token long, seen long"), "sets")
     sets = told.where("token is null").select("doc_id", "text_id", "n_shingles", "node", "mark")
-    least = FREQUENT_SHARE / 2 * sets.count()
     frequent = told.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")) \
-        .where(F.col("seen") >= least).select("token").toPandas()["token"]
+        .orderBy(F.desc("seen"), "token").limit(FREQUENT).select("token").toPandas()["token"]
     return sets, np.sort(frequent.to_numpy(np.int64).view(np.uint64))
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set meets every similar set (see the module's text)."""
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set meets every similar set (see the module's text).
+
+    With each key comes how many shingles the set can share with another at most, if they share
+    no key before: all of them for a rare shingle, the frequent ones for a combination.
+    """
     n = len(shingles)
     k = max(1, min(COMBINED, -(-percent // (2 * (100 - percent))) if percent < 100 else COMBINED))
     common = np.zeros(n, bool)
@@ -193,28 +201,28 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     strangers = n - -(-n * percent // 100)
     keys = rare[:strangers + 1]
     if len(rare) > strangers:
-        return keys
+        return keys, np.full(len(keys), n, np.int32)
     run = often[:max(0, k * (n * (100 - percent) // percent + 1) - len(rare))]
     joined = np.zeros(max(0, len(run) - k + 1), np.uint64)
     for i in range(k):
         joined = mix(joined + run[i:i + len(joined)])
-    return np.concatenate([keys, joined])
+    return np.concatenate([keys, joined]), np.repeat(np.array([n, n - len(rare)], np.int32), [len(keys), len(joined)])
 
 
 def _shared_keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Rows (null, a, n, b): sets that share a key held by few; rows (key, a, n, null): the
+    """Rows (null, a, n, common, b): sets that share a key held by few; rows (key, a, n, common, null): the
     holders of every other key. Keys travel packed, a range of hashes to each group."""
     parts = exchange_parts(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast(frequent)
-    packed = "part int, keys binary, nodes binary, sizes binary, key long, a long, n int"
+    packed = "part int, keys binary, nodes binary, sizes binary, commons binary, key long, a long, n int, common int"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, int]] = {}
+        held: dict[int, tuple[np.ndarray, np.ndarray, int]] = {}
         total = 0
         for batch in text_slices(batches):
             for shingles in shingle_sets(Texts(batch["text"]).lowered(), size):
                 if len(shingles) and (node := _set_id(shingles)) not in held:
-                    held[node] = index_keys(shingles, known.value, percent), len(shingles)
+                    held[node] = *index_keys(shingles, known.value, percent), len(shingles)
                     total += len(held[node][0])
             if total >= PACKED_KEYS:
                 yield _packed(held, parts)
@@ -223,55 +231,58 @@ def _shared_keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray)
             yield _packed(held, parts)
 
     told = stored(docs.select("text").mapInArrow(pack, packed), "packed")
-    met = told.where("part is not null").select("part", "keys", "nodes", "sizes").groupBy("part").applyInArrow(
-        lambda table: _meet(table, percent), "key long, a long, n int, b long")
-    return met.union(told.where("part is null").select("key", "a", "n", F.lit(None).cast("long")))
+    met = told.where("part is not null").select("part", "keys", "nodes", "sizes", "commons").groupBy("part").applyInArrow(
+        lambda table: _meet(table, percent), "key long, a long, n int, common int, b long")
+    return met.union(told.where("part is null").select("key", "a", "n", "common", F.lit(None).cast("long")))
 
 
-def _packed(held: dict[int, tuple[np.ndarray, int]], parts: int) -> pa.RecordBatch:
+def _packed(held: dict[int, tuple[np.ndarray, np.ndarray, int]], parts: int) -> pa.RecordBatch:
     """One row for each hash range with the keys of a block of sets.
 
     A key that many sets of the block hold goes out in rows of its own, and only one holder,
     its size negative as a sign, into the range.
     """
-    counts = np.array([len(keys) for keys, _ in held.values()])
-    keys = np.concatenate([keys for keys, _ in held.values()])
+    counts = np.array([len(keys) for keys, _, _ in held.values()])
+    keys = np.concatenate([keys for keys, _, _ in held.values()])
     nodes = np.repeat(np.fromiter(held, np.int64, len(held)), counts)
-    sizes = np.repeat(np.array([n for _, n in held.values()], np.int32), counts)
+    sizes = np.repeat(np.array([n for _, _, n in held.values()], np.int32), counts)
+    commons = np.concatenate([common for _, common, _ in held.values()])
     order = np.argsort(keys, kind="stable")
-    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+    keys, nodes, sizes, commons = keys[order], nodes[order], sizes[order], commons[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     many = (np.diff(first) > SMALL_KEY)
     out = np.repeat(many, np.diff(first))
     lead = first[:-1][many]
-    wide = keys[out].view(np.int64), nodes[out], sizes[out]
+    wide = keys[out].view(np.int64), nodes[out], sizes[out], commons[out]
     sizes = sizes.copy()
     sizes[lead] *= -1
     out[lead] = False
-    keys, nodes, sizes = keys[~out], nodes[~out], sizes[~out]
+    keys, nodes, sizes, commons = keys[~out], nodes[~out], sizes[~out], commons[~out]
     part = (keys >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
-    keys, nodes, sizes, part = keys[order], nodes[order], sizes[order], part[order].astype(np.int32)
+    keys, nodes, sizes, commons = keys[order], nodes[order], sizes[order], commons[order]
+    part = part[order].astype(np.int32)
     cut = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
     pieces = list(zip(cut[:-1], cut[1:]))
     n, m = len(pieces), len(wide[0])
     return pa.RecordBatch.from_arrays([
         pa.array(part[cut[:-1]].tolist() + [None] * m, pa.int32()),
         *(pa.array([x[i:j].tobytes() for i, j in pieces] + [None] * m, pa.binary())
-          for x in (keys, nodes, sizes)),
+          for x in (keys, nodes, sizes, commons)),
         *(pa.concat_arrays([pa.nulls(n, kind), pa.array(x, kind)])
-          for x, kind in zip(wide, (pa.int64(), pa.int64(), pa.int32())))],
-        ["part", "keys", "nodes", "sizes", "key", "a", "n"])
+          for x, kind in zip(wide, (pa.int64(), pa.int64(), pa.int32(), pa.int32())))],
+        ["part", "keys", "nodes", "sizes", "commons", "key", "a", "n", "common"])
 
 
 def _meet(table: pa.Table, percent: int) -> pa.Table:
     """Bring together the sets under each key of one hash range."""
-    keys, nodes, sizes = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
-                          for name, kind in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32)))
+    keys, nodes, sizes, commons = (
+        np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in
+        (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("commons", np.int32)))
     order = np.lexsort((sizes, nodes, keys))
-    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+    keys, nodes, sizes, commons = keys[order], nodes[order], sizes[order], commons[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
-    keys, nodes, sizes = keys[new], nodes[new], sizes[new]
+    keys, nodes, sizes, commons = keys[new], nodes[new], sizes[new], commons[new]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
     count = np.diff(first)
     signed = np.minimum.reduceat(sizes, first[:-1]) < 0
@@ -294,6 +305,7 @@ def _meet(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({
         "key": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(keys[wide].view(np.int64))]),
         "a": a, "n": pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(n[wide], pa.int32())]),
+        "common": pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(commons[wide], pa.int32())]),
         "b": pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(int(wide.sum()), pa.int64())])})
 
 

@@ -27,10 +27,20 @@ CACHED_WORDS = 400_000
 END = 2
 
 
+# For the units of `WordTokenizer`: white space 0, ASCII letters 1, other ASCII 2. Bytes of other
+# letters, apostrophes (don't) and bars (<|endoftext|>) are 5: nothing is parted next to them.
+_KIND = np.full(256, 5, np.uint8)
+_KIND[:128] = 2
+_KIND[list(b" \t\n\v\f\r")] = 0
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[list(b"'|")] = 5
+
+
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join what white space parts.
+    """Token ids of whole texts, for tokenizers that ignore case and join neither what white space
+    parts nor letters with other signs.
 
-    Each distinct word is encoded once and remembered, up to a bounded number of words.
+    Each distinct unit is encoded once and remembered, up to a bounded number of units.
     """
 
     def __init__(self, vocabulary: str):
@@ -40,8 +50,12 @@ class WordTokenizer:
         self.ids: dict[int, np.ndarray] = {}
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
-        start, end, first = texts.words
-        words, at, place = np.unique(texts.word_hashes, return_index=True, return_inverse=True)
+        if b"<|" not in texts.data.tobytes():  # else case could tell a special token
+            texts = texts.lowered()
+        kind = _KIND[texts.data]
+        start, end = texts.spans(kind > 0, np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1)
+        first = np.searchsorted(start, texts.offsets)
+        words, at, place = np.unique(texts.span_hash(start, end), return_index=True, return_inverse=True)
         words = words.tolist()
         new = [i for i, word in enumerate(words) if word not in self.ids]
         if len(self.ids) + len(new) > CACHED_WORDS:

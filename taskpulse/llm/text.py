@@ -86,19 +86,24 @@ class Texts:
         found *= inverse[start]
         return mix(found)
 
-    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of each longest run of marked bytes within one text."""
+    def spans(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each longest run of marked bytes within one text, parted before the
+        places `cuts`."""
         before = np.empty_like(inside)
         before[1:] = inside[:-1]
         before[:1] = False
         begins = self.offsets[:-1]
         before[begins[begins < len(inside)]] = False
+        if cuts is not None:
+            before[cuts] = False
         start = np.flatnonzero(inside & ~before)
         after = np.empty_like(inside)
         after[:-1] = inside[1:]
         after[-1:] = False
         ends = self.offsets[1:]
         after[ends[ends > 0] - 1] = False
+        if cuts is not None:
+            after[cuts - 1] = False
         return start, np.flatnonzero(inside & ~after) + 1
 
     @functools.cached_property

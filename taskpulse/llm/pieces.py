@@ -8,9 +8,10 @@ same ids. Without dropout the ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
-import heapq
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,13 @@ class PieceVocabulary:
         plain = [i for i in range(len(pieces)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {pieces[i]: i for i in plain}
         self.order = {pieces[i]: -model.get_score(i) for i in plain}
+        # Which ASCII characters stand side by side in some piece; others never join.
+        self.joined = np.zeros((128, 128), bool)
+        for piece in self.ids:
+            spelled = piece.replace(SPACE, " ")
+            for a, b in zip(spelled, spelled[1:]):
+                if a.isascii() and b.isascii():
+                    self.joined[ord(a), ord(b)] = True
         self.bytes = [model.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
         spelled = [b""] * len(pieces)
         for i in plain:
@@ -46,29 +54,31 @@ class PieceVocabulary:
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
 
     def encode_unit(self, text: str, key: int = 0, dropout: float = 0.0) -> list[int]:
-        """Ids of a text in which no space follows another character."""
+        """Ids of a text that is split on its own."""
         # A real U+2581 must not turn into a space, so it gets a mark that no piece has.
-        parts = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in text]
-        order, limit = self.order, int(dropout * (1 << 32))
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        agenda = []
-        for i in range(len(parts) - 1):
-            if (rank := order.get(parts[i] + parts[i + 1])) is not None:
-                agenda.append((rank, i, parts[i] + parts[i + 1]))
-        heapq.heapify(agenda)
+        parts = list(text.replace(" ", SPACE))
+        if SPACE in text:
+            parts = ["\0" + SPACE if own == SPACE else part for part, own in zip(parts, text)]
+        find, limit, end = self.order.get, int(dropout * (1 << 32)), len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        agenda = [(rank, i, joined) for i, joined in enumerate(map(add, parts, parts[1:])) if (rank := find(joined)) is not None]
+        heapify(agenda)
         while agenda:
-            _, i, joined = heapq.heappop(agenda)
-            if not parts[i] or (j := after[i]) >= len(parts) or parts[i] + parts[j] != joined:
+            _, i, joined = heappop(agenda)
+            j = after[i]
+            if j >= end or not parts[i] or parts[i] + parts[j] != joined:
                 continue
             if limit and ((key ^ (i * 0x9E3779B1 + j * 0x85EBCA77)) * 0xD6E8FEB86659FD93 >> 24 & 0xFFFFFFFF) < limit:
                 continue
-            parts[i], parts[j], after[i] = joined, "", after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-                if (rank := order.get(joined + parts[after[i]])) is not None:
-                    heapq.heappush(agenda, (rank, i, joined + parts[after[i]]))
-            if (k := before[i]) >= 0 and (rank := order.get(parts[k] + joined)) is not None:
-                heapq.heappush(agenda, (rank, k, parts[k] + joined))
+            parts[i], parts[j] = joined, ""
+            after[i] = k = after[j]
+            if k < end:
+                before[k] = i
+                if (rank := find(new := joined + parts[k])) is not None:
+                    heappush(agenda, (rank, i, new))
+            k = before[i]
+            if k >= 0 and (rank := find(new := parts[k] + joined)) is not None:
+                heappush(agenda, (rank, k, new))
         out = []
         for part in parts:
             if part:
@@ -95,10 +105,8 @@ class PieceEncoder:
         texts = Texts(pa.array([" " + x if x else "" for x in column.to_pylist()], pa.large_string()))
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
-        space, line = data == 32, data == 10
-        cut[1:-1] = space[1:] & ~space[:-1]
-        cut[:-1] |= line
-        cut[1:] |= line
+        left, right = data[:-1], data[1:]
+        cut[1:-1] = (left < 128) & (right < 128) & ~self.vocabulary.joined[left & 127, right & 127]
         cut[texts.offsets] = True
         edges = np.flatnonzero(cut)
         start, end = edges[:-1], edges[1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/_log")
-        except Exception:  # the log does not exist before the first write
-            return None
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # before the first write
 
     def current_version(self) -> int:
         log = self._log()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taskpulse.session import shared_dir
+
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, partitions: int | None = None,
@@ -32,6 +34,9 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     gcols = [group] if group else []
     ranged = (df.repartitionByRange(n, *[F.col(g).asc() for g in gcols], key)
               .withColumn("_part", F.spark_partition_id()))
+    # Range bounds come from a sample, so both uses below must read one stored partitioning.
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     part_totals = ranged.groupBy("_part", *gcols).agg(
         *[F.sum(c).alias(f"_pt_{c}") for c in value_cols])
     before = Window.partitionBy(*gcols).orderBy("_part").rowsBetween(

@@ -92,29 +92,16 @@ def date_range(extract: Extract, tables: Sequence[str] = MAIN_TABLES) -> DataFra
 
 
 def approx_key_counts(extract: Extract, tables: Sequence[str] = ALL_TABLES,
-                      rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Per raw table: exact row count and a HyperLogLog estimate of distinct keys.
+                      lg_entries: int = 14) -> DataFrame:
+    """Per raw table: exact row count and an estimate of distinct keys, in one pass.
 
-    The sketch is one cheap pass over each table; where it reports fewer than
-    `exact_below` keys, the exact count is taken instead, which is cheap at that
-    cardinality and makes small tables exact.  Only the one summary row per table
-    reaches the driver.
+    A theta sketch of up to 2^`lg_entries` hashes merges across partitions; it counts exactly
+    until it is full and is about 1% off beyond that.
     """
-    spark = extract.spark
-    estimates = _stack([
+    return _stack([
         extract.raw(t, [key_column(t)]).agg(
             F.lit(t).alias("table_name"),
             F.count(F.lit(1)).alias("raw_rows"),
-            F.approx_count_distinct(key_column(t), rsd).alias("approx_distinct_ids"))
-        for t in tables]).collect()
-    small = [r["table_name"] for r in estimates if r["approx_distinct_ids"] < exact_below]
-    exact = {}
-    if small:
-        exact = {r[0]: r[1] for r in _stack([
-            extract.raw(t, [key_column(t)]).agg(
-                F.lit(t).alias("_t"), F.count_distinct(key_column(t)).alias("_exact"))
-            for t in small]).collect()}
-    rows = [(r["table_name"], int(r["raw_rows"]),
-             int(exact.get(r["table_name"], r["approx_distinct_ids"]))) for r in estimates]
-    return spark.createDataFrame(
-        rows, "table_name string, raw_rows bigint, approx_distinct_ids bigint")
+            F.theta_sketch_estimate(F.theta_sketch_agg(key_column(t), lg_entries))
+            .cast("long").alias("approx_distinct_ids"))
+        for t in tables])

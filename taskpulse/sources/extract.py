@@ -98,17 +98,16 @@ class JdbcExtract(Extract):
 
     def raw(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         wanted = list(columns) if columns else SCHEMAS[table].fieldNames()
-        query = f"(SELECT {', '.join(wanted)} FROM {table}) AS src"
         reader = self.spark.read
         if table in self.predicates:
-            return reader.jdbc(self.url, query, predicates=self.predicates[table],
-                               properties=self.properties)
+            return reader.jdbc(self.url, table, predicates=self.predicates[table],
+                               properties=self.properties).select(*wanted)
         if table in self.partition_columns:
             column, lower, upper, parts = self.partition_columns[table]
-            return reader.jdbc(self.url, query, column=column, lowerBound=lower,
+            return reader.jdbc(self.url, table, column=column, lowerBound=lower,
                                upperBound=upper, numPartitions=parts,
-                               properties=self.properties)
-        return reader.jdbc(self.url, query, properties=self.properties)
+                               properties=self.properties).select(*wanted)
+        return reader.jdbc(self.url, table, properties=self.properties).select(*wanted)
 
 
 def as_extract(spark: SparkSession, source: str | Extract) -> Extract:

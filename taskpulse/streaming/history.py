@@ -1,10 +1,8 @@
 """Per-task revision counts kept current from the task change history as a stream.
 
-The count and the latest change time are a streaming aggregation whose state lives in
-the checkpoint, so late rows in any order still count.  No watermark is set on purpose:
-a watermark would drop rows that arrive too late.  Each micro-batch writes the keys it
-changed into its own folder, replaced on replay, so a restart after a failure never
-counts a row twice; the table is the latest write of each key.
+Each micro-batch writes the counts of its own rows into a folder that a replay replaces, so a
+restart after a failure never counts a row twice. Readers add the batches up. The stream keeps no
+state, so late rows count whenever they arrive and memory doesn't grow with the tasks.
 """
 
 from __future__ import annotations
@@ -12,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.operators.dedupe import latest_by_key
 from taskpulse.sources.schemas import SCHEMAS
 from taskpulse.streaming import layers
 
 COUNT_COLUMNS = ["history_relation_id", "num_revisions", "last_change_at"]
 
 
-def revision_counts_stream(history: DataFrame) -> DataFrame:
+def revision_counts(history: DataFrame) -> DataFrame:
     return (history.groupBy("history_relation_id")
             .agg(F.count(F.lit(1)).alias("num_revisions"),
                  F.max("history_date").alias("last_change_at")))
@@ -27,43 +24,40 @@ def revision_counts_stream(history: DataFrame) -> DataFrame:
 
 def _writer(table_root: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(
+        revision_counts(batch).write.mode("overwrite").parquet(
             layers.batch_path(table_root, batch_id))
     return write_batch
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_by_key(rows.select(*COUNT_COLUMNS, "batch"), "history_relation_id",
-                         "batch").drop("batch")
+def _total(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("history_relation_id").agg(
+        F.sum("num_revisions").alias("num_revisions"), F.max("last_change_at").alias("last_change_at"))
 
 
 def read_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The counts table: each task's row from the latest batch that changed it."""
+    """The counts table: the sums of all batches."""
     rows = layers.read_rows(spark, table_root)
     if rows is None:
         return spark.createDataFrame([], "history_relation_id bigint, num_revisions bigint, "
                                          "last_change_at timestamp")
-    return _latest(rows)
+    return _total(rows)
 
 
 def compact(spark: SparkSession, table_root: str) -> int | None:
     """Snapshot the counts so later reads skip the batches already folded in."""
-    return layers.compact(spark, table_root, _latest)
+    return layers.compact(spark, table_root, _total)
 
 
 def run(spark: SparkSession, history_path: str, checkpoint: str, table_root: str,
-        max_files_per_trigger: int | None = None, available_now: bool = True,
-        file_glob: str | None = None):
+        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume from `checkpoint`) the stream over the history files landing in
-    folder `history_path` (only names matching `file_glob`, when given).  With
+    folder `history_path`, which may be a pattern.  With
     `available_now` it processes what has arrived and stops."""
     reader = spark.readStream.schema(SCHEMAS["tasks_task_history"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     history = reader.parquet(history_path)
-    writer = (revision_counts_stream(history).writeStream.outputMode("update")
+    writer = (history.writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(_writer(table_root)))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -46,13 +46,10 @@ def compact(spark: SparkSession, table_root: str) -> int | None:
 
 
 def run(spark: SparkSession, tasks_path: str, checkpoint: str, table_root: str,
-        max_files_per_trigger: int | None = None, available_now: bool = True,
-        file_glob: str | None = None):
+        max_files_per_trigger: int | None = None, available_now: bool = True):
     reader = spark.readStream.schema(SCHEMAS["tasks_task"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     tasks = reader.parquet(tasks_path)
     writer = (tasks.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_writer(table_root)))

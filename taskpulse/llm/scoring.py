@@ -36,33 +36,33 @@ class Automaton:
 
     def __init__(self, levels: list[Level], bits: int):
         self.bits = bits
-        histories = [np.zeros(1, np.int64), *(level.contexts for level in levels[1:])]
-        base = np.cumsum([0] + [len(x) for x in histories])
+        self.histories = histories = [np.zeros(1, np.int64), *(level.contexts for level in levels[1:])]
+        self.base = base = np.cumsum([0] + [len(x) for x in histories])
         self.fail, self.price = np.zeros(base[-1], np.int64), np.zeros(base[-1])
         keys, logs, targets = [], [], []
 
-        def state(codes: np.ndarray, length: int) -> np.ndarray:
-            """The state of the longest known end of each history."""
-            out = np.zeros(len(codes), np.int64)
-            for n in range(1, min(length, len(histories) - 1) + 1):
-                own = codes & (1 << bits * n) - 1
-                at = np.minimum(np.searchsorted(histories[n], own), max(len(histories[n]) - 1, 0))
-                if len(histories[n]):
-                    out = np.where(histories[n][at] == own, base[n] + at, out)
-            return out
-
         for n, level in enumerate(levels):
             if n:
                 own = slice(base[n], base[n + 1])
-                self.fail[own], self.price[own] = state(level.contexts, n - 1), level.weights
+                self.fail[own], self.price[own] = self.state(level.contexts, n - 1), level.weights
             source = base[n] + (np.searchsorted(histories[n], level.codes >> bits) if n else 0)
             keys.append(source << bits | level.codes & (1 << bits) - 1)
             logs.append(level.logs)
-            targets.append(state(level.codes, n + 1))
+            targets.append(self.state(level.codes, n + 1))
         self.keys, self.logs, self.targets = (np.concatenate(x) for x in (keys, logs, targets))
         order = np.argsort(self.keys)
         self.keys, self.logs, self.targets = self.keys[order], self.logs[order], self.targets[order]
 
+    def state(self, codes: np.ndarray, length: int) -> np.ndarray:
+        """The state of the longest known end of each history of up to `length` symbols."""
+        out = np.zeros(len(codes), np.int64)
+        for n, known in enumerate(self.histories[1:length + 1], 1):
+            if len(known):
+                own = codes & (1 << self.bits * n) - 1
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                out = np.where(known[at] == own, self.base[n] + at, out)
+        return out
+
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow one arc from each state, over failure arcs where needed: states and logs."""
         states, out, logs = states.copy(), np.zeros_like(states), np.zeros(len(states))
@@ -81,28 +81,22 @@ class Automaton:
     def walk(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         """log10 probability of each symbol of sequences that begin at `first`.
 
-        Long sequences are walked in segments side by side. A segment starts a full history early,
-        so that it is in the state a single walk would have reached.
+        Long sequences are walked in segments side by side, each from the state to which the
+        symbols before it lead.
         """
-        lead = ORDER - 1
-        sizes = np.diff(first) + lead
-        padded = np.zeros(sizes.sum(), np.int64)
-        shift = lead * np.arange(1, len(first))
-        padded[np.arange(len(symbols)) + np.repeat(shift, np.diff(first))] = symbols
-        begin = np.cumsum(sizes) - sizes
-        pieces = np.maximum(1, -(-(sizes - lead) // SEGMENT))
+        sizes = np.diff(first)
+        pieces = -(-sizes // SEGMENT)
         number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(begin, pieces) + number * SEGMENT
-        length = np.minimum(np.repeat(begin + sizes, pieces) - start, SEGMENT + lead)
+        start = np.repeat(first[:-1], pieces) + number * SEGMENT
+        length = np.minimum(np.repeat(first[1:], pieces) - start, SEGMENT)
         order = np.argsort(-length, kind="stable")
         start, length = start[order], length[order]
-        out, states = np.zeros(len(padded)), np.zeros(len(start), np.int64)
+        before = windows(symbols, first, ORDER, self.bits)[start] >> self.bits
+        out, states = np.zeros(len(symbols)), self.state(before, ORDER - 1)
         for t in range(length[0] if len(length) else 0):
             alive = np.searchsorted(-length, -t)
-            states, logs = self.step(states[:alive], padded[start[:alive] + t])
-            if t >= lead:
-                out[start[:alive] + t] = logs
-        return out[np.arange(len(symbols)) + np.repeat(shift, np.diff(first))]
+            states, out[start[:alive] + t] = self.step(states[:alive], symbols[start[:alive] + t])
+        return out
 
 
 @dataclass

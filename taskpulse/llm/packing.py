@@ -8,6 +8,7 @@ those of many partitions, so that only one in some hundred partitions needs padd
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -40,7 +41,8 @@ class WordTokenizer:
     """Token ids of whole texts, for tokenizers that ignore case and join neither what white space
     parts nor letters with other signs.
 
-    Each distinct unit is encoded once and remembered, up to a bounded number of units.
+    Encoded units are remembered in two generations. When the younger one is full the older one
+    goes, without the units that were used since.
     """
 
     def __init__(self, vocabulary: str):
@@ -48,6 +50,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(vocabulary)
         self.ids: dict[int, np.ndarray] = {}
+        self.older: dict[int, np.ndarray] = {}
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
         if b"<|" not in texts.data.tobytes():  # else case could tell a special token
@@ -57,9 +60,15 @@ class WordTokenizer:
         first = np.searchsorted(start, texts.offsets)
         words, at, place = np.unique(texts.span_hash(start, end), return_index=True, return_inverse=True)
         words = words.tolist()
-        new = [i for i, word in enumerate(words) if word not in self.ids]
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids, new = {}, range(len(words))
+        if len(self.ids) > CACHED_WORDS:
+            self.ids, self.older = {}, self.ids
+        new = []
+        for i, word in enumerate(words):
+            if word not in self.ids:
+                if (known := self.older.get(word)) is None:
+                    new.append(i)
+                else:
+                    self.ids[word] = known
         data = texts.data.tobytes()
         found = self.encoder.encode_batch_fast(
             [data[start[i]:end[i]].decode("utf-8", "replace") for i in at[new]], add_special_tokens=False)
@@ -74,6 +83,12 @@ class WordTokenizer:
         return [ids[i:j] for i, j in zip(ends[first[:-1]], ends[first[1:]])]
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that they share what it remembers."""
+    return WordTokenizer(vocabulary)
+
+
 class Packer:
     """Places pieces of documents, each (doc_id, start, ids, doc_tokens), into sequences."""
 
@@ -151,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, keep_ids: bool = True, length: int = L
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        packer, words, id_type = Packer(part << 33, length), WordTokenizer(vocabulary.value), None
+        packer, words, id_type = Packer(part << 33, length), _tokenizer(vocabulary.value), None
         for batch in text_slices(batches):
             id_type, rows = batch["doc_id"].type, []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(Texts(batch["text"]))):

@@ -9,6 +9,7 @@ those of many partitions, so that only one in some hundred partitions needs padd
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ LENGTH = 4096
 OPEN = 32
 MERGED_PARTITIONS = 256
 CACHED_WORDS = 400_000
+ENCODED_TOGETHER = 20_000
 END = 2
 
 
@@ -37,6 +39,36 @@ _KIND[65:91] = _KIND[97:123] = 1
 _KIND[list(b"'|")] = 5
 
 
+class Units:
+    """Token ids of encoded units in flat arrays, found by the units' sorted hashes."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash, and whether it is there."""
+        at = np.searchsorted(self.hashes, hashes)
+        there = at < len(self.hashes)
+        there[there] = self.hashes[at[there]] == hashes[there]
+        return at, there
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the units at these places in a row, and how many each has."""
+        size = self.size[at]
+        ends = np.cumsum(size)
+        return self.ids[np.arange(size.sum()) + np.repeat(self.begin[at] - ends + size, size)], size
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+        """Add units in the order of their hashes, none of which may be there yet."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that ignore case and join neither what white space
     parts nor letters with other signs.
@@ -49,37 +81,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(vocabulary)
-        self.ids: dict[int, np.ndarray] = {}
-        self.older: dict[int, np.ndarray] = {}
+        self.units, self.older = Units(), Units()
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
-        if b"<|" not in texts.data.tobytes():  # else case could tell a special token
+        data = texts.data.tobytes()
+        if b"<|" not in data:  # else case could tell a special token
             texts = texts.lowered()
+            data = texts.data.tobytes()
         kind = _KIND[texts.data]
         start, end = texts.spans(kind > 0, np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1)
         first = np.searchsorted(start, texts.offsets)
         words, at, place = np.unique(texts.span_hash(start, end), return_index=True, return_inverse=True)
-        words = words.tolist()
-        if len(self.ids) > CACHED_WORDS:
-            self.ids, self.older = {}, self.ids
-        new = []
-        for i, word in enumerate(words):
-            if word not in self.ids:
-                if (known := self.older.get(word)) is None:
-                    new.append(i)
-                else:
-                    self.ids[word] = known
-        data = texts.data.tobytes()
-        found = self.encoder.encode_batch_fast(
-            [data[start[i]:end[i]].decode("utf-8", "replace") for i in at[new]], add_special_tokens=False)
-        for i, word in zip(new, found):
-            self.ids[words[i]] = np.array(word.ids, np.uint32)
-        each = [self.ids[word] for word in words]
-        size = np.array([len(x) for x in each], np.int64)
-        flat = np.concatenate([*each, np.zeros(0, np.uint32)])
-        begin, size_of = (np.cumsum(size) - size)[place], size[place]
-        ends = np.concatenate([[0], np.cumsum(size_of)])
-        ids = flat[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size_of)]
+        if len(self.units.hashes) > CACHED_WORDS:
+            self.units, self.older = Units(), self.units
+        missing = ~self.units.find(words)[1]
+        words_missing, at = words[missing], at[missing]
+        known_at, known = self.older.find(words_missing)
+        self.units.add(words_missing[known], *self.older.take(known_at[known]))
+        words_new, at = words_missing[~known], at[~known]
+        for i in range(0, len(at), ENCODED_TOGETHER):
+            part = at[i:i + ENCODED_TOGETHER]
+            found = [x.ids for x in self.encoder.encode_batch_fast(
+                [data[start[j]:end[j]].decode("utf-8", "replace") for j in part], add_special_tokens=False)]
+            size = np.array([len(x) for x in found], np.int64)
+            ids = np.fromiter(itertools.chain.from_iterable(found), np.uint32, size.sum())
+            self.units.add(words_new[i:i + ENCODED_TOGETHER], ids, size)
+        ids, size = self.units.take(self.units.find(words)[0][place])
+        ends = np.concatenate([[0], np.cumsum(size)])
         return [ids[i:j] for i, j in zip(ends[first[:-1]], ends[first[1:]])]
 
 

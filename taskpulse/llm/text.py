@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.session import output_path
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15 | 1
 

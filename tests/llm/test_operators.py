@@ -139,6 +139,17 @@ def test_units_encode_like_whole_texts(texts):
     assert [x.tolist() for x in found] == [x.ids for x in expected]
 
 
+def test_remembered_units_give_the_same_ids(monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "CACHED_WORDS", 4)
+    monkeypatch.setattr(packing, "ENCODED_TOGETHER", 2)
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        vocabulary = file.read()
+    words, plain = packing.WordTokenizer(vocabulary), Tokenizer.from_str(vocabulary)
+    for text in ["one two three", "", "three unbelievably four", "one five six seven", "three one eight", "two two one"]:
+        assert words.encode(Texts(pa.array([text])))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_decode_losslessly_and_match_the_library():
     from sentencepiece import SentencePieceProcessor
     path = f"{TOKENIZERS}/piece_bpe_32k.model"

@@ -1,34 +1,35 @@
-"""Language-model scores of texts from a weighted backoff automaton and corpus-wide word counts.
-
-A word belongs to a class: frequent words are their own, all others share classes by their last
-letters. The chance of a word is that of its class after the two before, times the word's share
-of its class. Smoothed class n-grams form an automaton: a state is the recent history, an arc a
-class with its log-probability, and where a state lacks an arc a failure arc leads to the state
-of the shorter history at a price. A text is one walk from left to right.
-
-Shares need the counts of all words, however many the corpus has. Documents are dealt into
-chunks; each chunk asks for the counts of its distinct words, a range of hashes at a time, and
-gets them back in the order in which it asked.
+"""Language-model scores of texts from a weighted backoff automaton of words.
+
+An automaton's state is the recent history, an arc a word with its log-probability, and where a
+state lacks an arc a failure arc leads to the state of the shorter history at a price. A text is
+one walk from left to right. Histories have up to two words. The chance of a word after one is
+its share there, blended with its chance after the shorter history; that one counts like a fixed
+number of occurrences.
+
+States and arcs follow from the counts of all words, pairs and triples, which grow with the
+corpus, so no task holds them all. Documents are dealt into chunks; each chunk asks for the counts
+of its distinct n-grams, a range of hashes at a time, gets them back in the order in which it
+asked, and builds the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.llm.ngrams import Level, count_ngrams, kneser_ney, windows
-from taskpulse.llm.text import Texts, documents, exchange_parts, held_out, stored
+from taskpulse.llm.ngrams import Level, windows
+from taskpulse.llm.text import Texts, documents, exchange_parts, held_out, mix, stored
 
-BITS, ORDER = 7, 3
-FREQUENT = 95
-ENDINGS = 32  # with the frequent words and the end of a text: 2 ** BITS classes
+ORDER = 3
+BITS = 21  # for a word's number among those of a walk
+WALKED = 1 << 20
+# The occurrences for which the chance after the shorter history counts, by length of the history.
+PRIOR = {1: 1000.0, 2: 5.0}
 CHUNK_BYTES = 4 << 20
 SEGMENT = 256
+END = np.uint64(0x2545F4914F6CDD1D)
 
 
 class Automaton:
@@ -99,82 +100,109 @@ class Automaton:
         return out
 
 
-@dataclass
-class Vocabulary:
-    """Frequent words in order, and for each ending the tokens and words of all others."""
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, where one of each stands, and the place of every value among them.
 
-    frequent: np.ndarray
-    tokens: np.ndarray
-    words: np.ndarray
-    ends: int  # learned texts
-
-    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """0 is the end of a text, then come the frequent words and the endings."""
-        out = 1 + FREQUENT + endings
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-            out = np.where(self.frequent[at] == words, 1 + at, out)
+    Unlike `np.unique` it doesn't look for the first of each, which takes a slower sort.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty_like(order)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], place
+
+
+class Ngrams:
+    """The words of some texts, each text's end a word too, and hashes of the n-grams that end there."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        texts = Texts(column).lowered()
+        first = texts.words[2]
+        words = np.insert(texts.word_hashes, first[1:], END)
+        self.first = first + np.arange(len(first))
+        self.size = len(words)
+        keys = [words]
+        for length in range(2, ORDER + 1):
+            keys.append(mix(words + mix(self.before(keys[-1], length))))
+        self.asked, at, place = _distinct(np.concatenate(keys))
+        self.single, self.place = at < self.size, place.reshape(ORDER, -1)
+
+    def before(self, values: np.ndarray, start: int) -> np.ndarray:
+        """The value of the word before each one, `start` at the beginning of a text."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.first[:-1]] = start
         return out
 
-
-def _endings(texts: Texts) -> np.ndarray:
-    start, end, _ = texts.words
-    return (texts.span_hash(np.maximum(start, end - 3), end) % np.uint64(ENDINGS)).astype(np.int64)
-
-
-def _with_ends(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put a zero after each text's values; where each text begins now."""
-    return np.insert(values, first[1:], 0), first + np.arange(len(first))
-
-
-def _asked(texts: Texts, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words by hash range, the range of each, and the place of every word among them."""
-    words, place = np.unique(texts.word_hashes, return_inverse=True)
-    part = ((words >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return words[order], part[order], rank[place]
+    def cuts(self, parts: int) -> np.ndarray:
+        """Where each range of hashes begins among the n-grams asked for, and the end of the last."""
+        part = (self.asked >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
 def _ask(table: pa.Table, parts: int) -> pa.Table:
-    """The words of a chunk, packed by range: hashes, learned tokens and endings."""
-    texts = Texts(table["text"]).lowered()
-    words, part, place = _asked(texts, parts)
-    learned = np.repeat(table["learn"].to_numpy(), np.diff(texts.words[2]))
-    seen = np.bincount(place, learned, len(words)).astype(np.int64)
-    ending = np.zeros(len(words), np.uint8)
-    ending[place] = _endings(texts)
-    cut = np.searchsorted(part, np.arange(parts + 1))
+    """The n-grams of a chunk, packed by range: hashes, and twice the learned occurrences, plus one
+    for single words."""
+    ngrams = Ngrams(table["text"])
+    learned = np.repeat(table["learn"].to_numpy(), np.diff(ngrams.first))
+    seen = np.bincount(ngrams.place.ravel(), np.tile(learned, ORDER), len(ngrams.asked)).astype(np.int64) * 2 + ngrams.single
+    cut = ngrams.cuts(parts)
     held = np.flatnonzero(np.diff(cut))
-    packed = [[x[cut[i]:cut[i + 1]].tobytes() for i in held] for x in (words, seen, ending)]
+    packed = [pa.array([x[cut[i]:cut[i + 1]].tobytes() for i in held], pa.binary()) for x in (ngrams.asked, seen)]
     return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(held), pa.int64()), "part": held,
-                     **{name: pa.array(x, pa.binary()) for name, x in zip(("words", "seen", "endings"), packed)}})
+                     "ngrams": packed[0], "seen": packed[1]})
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up the tokens of each word of a range. Rows with a chunk hold its answer; those with
-    a word the range's most frequent; the others tokens and words by ending."""
-    words, seen, ending = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in
-                           (("words", np.uint64), ("seen", np.int64), ("endings", np.uint8)))
-    distinct, at, place = np.unique(words, return_index=True, return_inverse=True)
-    total = np.bincount(place, seen, len(distinct)).astype(np.int64)
-    ending = ending[at].astype(np.int64)
-    cut = np.cumsum([0] + [len(x) // 8 for x in table["words"].to_pylist()])
-    answers = total[place]
-    top = np.lexsort((distinct, -total))[:FREQUENT]
-    top = top[total[top] > 0]
-    n, k = len(table), len(top)
-    long = lambda *x: pa.array(np.concatenate(x), pa.int64(), mask=None)
-    none = lambda size: pa.nulls(size, pa.int64())
+    """Add up the occurrences of each n-gram of a range. Rows with a chunk hold its answer; the one
+    without has the tokens and distinct words learned."""
+    ngrams, seen = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in
+                    (("ngrams", np.uint64), ("seen", np.int64)))
+    distinct, at, place = _distinct(ngrams)
+    total = np.bincount(place, seen >> 1, len(distinct)).astype(np.int64)
+    words = total[(seen[at] & 1) > 0]
+    cut = np.cumsum([0] + [len(x) // 8 for x in table["ngrams"].to_pylist()])
+    answers, none = total[place], [None] * len(table)
     return pa.table({
-        "chunk": pa.concat_arrays([table["chunk"].combine_chunks(), none(k + ENDINGS)]),
-        "part": pa.concat_arrays([table["part"].combine_chunks(), none(k + ENDINGS)]),
-        "counts": pa.array([answers[i:j].tobytes() for i, j in zip(cut, cut[1:])] + [None] * (k + ENDINGS), pa.binary()),
-        "word": pa.concat_arrays([none(n), pa.array(distinct[top].view(np.int64)), none(ENDINGS)]),
-        "ending": pa.concat_arrays([none(n), long(ending[top], np.arange(ENDINGS))]),
-        "tokens": pa.concat_arrays([none(n), long(total[top], np.bincount(ending, total, ENDINGS).astype(np.int64))]),
-        "words": pa.concat_arrays([none(n), long(np.ones(k, np.int64), np.bincount(ending[total > 0], minlength=ENDINGS))])})
+        "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
+        "part": pa.array([*table["part"].to_pylist(), None], pa.int64()),
+        "counts": pa.array([*(answers[i:j].tobytes() for i, j in zip(cut, cut[1:])), None], pa.binary()),
+        "tokens": pa.array([*none, int(words.sum())], pa.int64()),
+        "words": pa.array([*none, int((words > 0).sum())], pa.int64())})
+
+
+def _walked(ngrams: Ngrams, counts: np.ndarray, single: np.ndarray, ends: int) -> np.ndarray:
+    """log10 probability of each word after those before it. `counts` has the learned occurrences of
+    the n-grams asked for, `single` the chance of each word without a history."""
+    seen = counts[ngrams.place]
+    after = [ngrams.before(x, ends) for x in seen[:-1]]  # occurrences of each history
+    chances = [single]
+    for length, (own, history) in enumerate(zip(seen[1:], after), 1):
+        chances.append((own + PRIOR[length] * chances[-1]) / (history + PRIOR[length]))
+    out = np.empty(ngrams.size)
+    for start in range(0, ngrams.size, WALKED):
+        # The words before lead the walk into the state from which it goes on.
+        begin, end = max(0, start - 2 * (ORDER - 1)), min(ngrams.size, start + WALKED)
+        symbols = _distinct(ngrams.place[0, begin:end])[2] + 1
+        first = np.unique(np.clip(ngrams.first, begin, end)) - begin
+        levels = []
+        for length in range(1, ORDER + 1):
+            codes, chance = windows(symbols, first, length, BITS), chances[length - 1][begin:end]
+            contexts, weights = np.zeros(1, np.int64), np.zeros(1)
+            if length > 1:
+                whole = np.arange(len(codes)) >= (ORDER - 1 if begin else 0)
+                history = after[length - 2][begin:end]
+                known = whole & (history > 0)
+                contexts, at, _ = _distinct(codes[known] >> BITS)
+                weights = np.log10(PRIOR[length - 1] / (history[known][at] + PRIOR[length - 1]))
+                known = whole & (seen[length - 1, begin:end] > 0)
+                codes, chance = codes[known], chance[known]
+            codes, at, _ = _distinct(codes)
+            levels.append(Level(codes, np.log10(chance[at]), contexts, weights))
+        out[start:end] = Automaton(levels, BITS).walk(symbols, first)[start - begin:]
+    return out
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -183,55 +211,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Words are what white space parts, with A-Z in lower case; after them comes one end, a token
     too. Returns doc_id, n_tokens, n_known (tokens seen in learning), train_tokens, base_score (log10
     under add-one counts of single tokens) and score (log10 under the model). A null or empty text
-    is an end alone. Without texts to learn from, all classes are equally likely.
+    is an end alone. Without texts to learn from, all words are equally likely.
     """
-    spark = docs.sparkSession
-    parts = exchange_parts(spark)
+    parts = exchange_parts(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     size, ends = docs.agg(F.sum(F.octet_length("text")), F.sum(F.col("learn").cast("long"))).first()
-    chunks = 1 + (size or 0) // CHUNK_BYTES
+    chunks, ends = 1 + (size or 0) // CHUNK_BYTES, ends or 0
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
     told = stored(
         dealt.select("chunk", "text", "learn").groupBy("chunk").applyInArrow(
-            lambda table: _ask(table, parts), "chunk long, part long, words binary, seen binary, endings binary")
-        .groupBy("part").applyInArrow(
-            _answer, "chunk long, part long, counts binary, word long, ending long, tokens long, words long"), "counts")
-    top = told.where("word is not null").orderBy(F.desc("tokens"), "word").limit(FREQUENT).toPandas()
-    rest = told.where("chunk is null and word is null").groupBy("ending").agg(
-        F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).toPandas()
-    tokens, words = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
-    tokens[rest["ending"]], words[rest["ending"]] = rest["tokens"], rest["words"]
-    ends = ends or 0
-    n, v = int(tokens.sum()) + ends, int(words.sum()) + (ends > 0)
-    np.subtract.at(tokens, top["ending"].to_numpy(np.int64), top["tokens"].to_numpy(np.int64))
-    np.subtract.at(words, top["ending"].to_numpy(np.int64), 1)
-    vocabulary = Vocabulary(np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), tokens, words, ends)
-
-    def codes(batch: pa.RecordBatch) -> np.ndarray:
-        texts = Texts(batch["text"]).lowered()
-        symbols, first = _with_ends(vocabulary.classes(texts.word_hashes, _endings(texts)), texts.words[2])
-        return windows(symbols, first, ORDER, BITS)
-
-    levels = kneser_ney(*count_ngrams(docs.where("learn").select("text"), codes), ORDER, BITS)
-    known = spark.sparkContext.broadcast(Automaton(levels, BITS))
-
-    def score(texts_table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = Texts(texts_table["text"]).lowered()
-        _, _, place = _asked(texts, parts)
-        answers = answers.sort_by("part")
-        seen = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)[place]
-        first, endings = texts.words[2], _endings(texts)
-        symbols = vocabulary.classes(texts.word_hashes, endings)
-        share = np.where(symbols > FREQUENT, np.log10((seen + 1) / (tokens + words + 1)[endings]), 0.0)
-        all_symbols, begin = _with_ends(symbols, first)
-        model = known.value.walk(all_symbols, begin) + _with_ends(share, first)[0]
-        single = _with_ends(np.log10((seen + 1) / (n + v + 1)), first)[0]
-        single[begin[1:] - 1] = np.log10((ends + 1) / (n + v + 1))
-        found = _with_ends((seen > 0).astype(np.int64), first)[0]
-        found[begin[1:] - 1] = ends > 0
-        return pa.table({"doc_id": texts_table["doc_id"], "n_tokens": np.diff(begin),
-                         "n_known": np.add.reduceat(found, begin[:-1]), "train_tokens": np.full(texts.n, n),
-                         "base_score": np.add.reduceat(single, begin[:-1]), "score": np.add.reduceat(model, begin[:-1])})
+            lambda table: _ask(table, parts), "chunk long, part long, ngrams binary, seen binary")
+        .groupBy("part").applyInArrow(_answer, "chunk long, part long, counts binary, tokens long, words long"), "counts")
+    n, v = (x or 0 for x in told.where("chunk is null").agg(F.sum("tokens"), F.sum("words")).first())
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        ngrams = Ngrams(texts["text"])
+        counts = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int64)
+        seen = counts[ngrams.place[0]]
+        single, begin = (seen + 1) / (n + v + 1), ngrams.first
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.diff(begin),
+                         "n_known": np.add.reduceat((seen > 0).astype(np.int64), begin[:-1]),
+                         "train_tokens": np.full(len(texts), n),
+                         "base_score": np.add.reduceat(np.log10(single), begin[:-1]),
+                         "score": np.add.reduceat(_walked(ngrams, counts, single, ends), begin[:-1])})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.select("chunk", "doc_id", "text").groupBy("chunk").cogroup(

@@ -229,6 +229,41 @@ def test_word_scores(docs, rows):
     assert found["score"].sum() > found["base_score"].sum() and np.isfinite(found["score"]).all()
 
 
+def test_scores_know_the_order_of_rare_words(spark):
+    # Made-up words, none of them frequent; the two texts asked for hold the same ones in two orders.
+    texts = [" ".join(f"w{i}x{j}" for j in range(9)) for i in range(300) for _ in range(2)]
+    asked = ["w5x0 w5x1 w5x2 w5x3 new w5x4", "w5x3 w5x1 w5x0 w5x2 new w5x4"]
+    docs = spark.createDataFrame([(i, text, i < 600) for i, text in enumerate(texts + asked)], "doc_id long, text string, learn boolean")
+    found = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs).collect()}
+    assert found[600] > found[601] + 5
+
+    counts = [defaultdict(int) for _ in range(4)]
+    for text in texts:
+        own = ["<", "<", *text.split(), ">"]
+        for i in range(2, len(own)):
+            for n in range(4):
+                counts[n][tuple(own[i - n + 1:i + 1])] += 1
+                counts[n]["after", *own[i - n + 1:i]] += n > 0
+    size = counts[0][()] + len([x for x in counts[1] if x[0] != "after"]) + 1
+    for doc_id, text in enumerate(asked, 600):
+        own, total = ["<", "<", *text.split(), ">"], 0.0
+        for i in range(2, len(own)):
+            chance = (counts[1][(own[i],)] + 1) / size
+            for n, prior in scoring.PRIOR.items():
+                chance = (counts[n + 1][tuple(own[i - n:i + 1])] + prior * chance) / (counts[n + 1]["after", *own[i - n:i]] + prior)
+            total += np.log10(chance)
+        assert found[doc_id] == pytest.approx(total)
+
+
+def test_long_walks_go_on_where_they_were_cut(rows, monkeypatch):
+    ngrams = scoring.Ngrams(pa.chunked_array([[row[1] for row in rows]], pa.string()))
+    counts = np.bincount(ngrams.place.ravel())
+    single = (counts[ngrams.place[0]] + 1) / (2 * ngrams.size)
+    whole = scoring._walked(ngrams, counts, single, len(rows))
+    monkeypatch.setattr(scoring, "WALKED", 7)
+    assert scoring._walked(ngrams, counts, single, len(rows)) == pytest.approx(whole)
+
+
 def test_smoothed_model_and_automaton_agree():
     rng = np.random.default_rng(3)
     first = np.array([0, 0, 600, 700, 3000])

@@ -1,15 +1,16 @@
 """Subword encoding with seeded merge dropout, and lossless decoding.
 
 A SentencePiece BPE vocabulary joins neighbouring pieces, best merge first, from an agenda. Here
-each candidate is skipped with a given chance, decided by a keyed hash of the seed, the word and
-the candidate, so that the same word is split in various ways over a corpus and a rerun gives the
-same ids. Without dropout the ids are those of the SentencePiece library.
+each candidate is skipped with a given chance, decided anew for every occurrence of a word by a hash
+of the seed, the text, the place in it and the candidate, so that a rerun gives the same ids. What
+is remembered is how a word splits after given skips, never which skips an occurrence gets.
+Without dropout the ids are those of the SentencePiece library.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -22,8 +23,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from taskpulse.llm.text import Texts, documents, mix, text_slices
 
 SPACE = "▁"
-VARIANTS = 4
 CACHED = 500_000
+LONG = 64  # bytes from which a unit is split for each occurrence, as its skips hardly recur
 
 
 class PieceVocabulary:
@@ -53,13 +54,16 @@ class PieceVocabulary:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
 
-    def encode_unit(self, text: str, key: int = 0, dropout: float = 0.0) -> list[int]:
-        """Ids of a text that is split on its own."""
+    def encode_unit(self, text: str, skipped: Iterable[int] = ()) -> tuple[list[int], int]:
+        """Ids of a text that is split on its own, and how many merges were candidates. `skipped`
+        has the numbers of those to leave out, in order."""
         # A real U+2581 must not turn into a space, so it gets a mark that no piece has.
         parts = list(text.replace(" ", SPACE))
         if SPACE in text:
             parts = ["\0" + SPACE if own == SPACE else part for part, own in zip(parts, text)]
-        find, limit, end = self.order.get, int(dropout * (1 << 32)), len(parts)
+        find, end = self.order.get, len(parts)
+        skips, step = iter(skipped), -1
+        skip = next(skips, -1)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         agenda = [(rank, i, joined) for i, joined in enumerate(map(add, parts, parts[1:])) if (rank := find(joined)) is not None]
         heapify(agenda)
@@ -68,7 +72,9 @@ class PieceVocabulary:
             j = after[i]
             if j >= end or not parts[i] or parts[i] + parts[j] != joined:
                 continue
-            if limit and ((key ^ (i * 0x9E3779B1 + j * 0x85EBCA77)) * 0xD6E8FEB86659FD93 >> 24 & 0xFFFFFFFF) < limit:
+            step += 1
+            if step == skip:
+                skip = next(skips, -1)
                 continue
             parts[i], parts[j] = joined, ""
             after[i] = k = after[j]
@@ -84,7 +90,7 @@ class PieceVocabulary:
             if part:
                 found = self.ids.get(part)
                 out += [found] if found is not None else [self.bytes[b] for b in part.lstrip("\0").encode() or b"\0"]
-        return out
+        return out, step + 1
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ids stand for, one after another."""
@@ -94,11 +100,59 @@ class PieceVocabulary:
 
 
 class PieceEncoder:
-    """Encodes batches of texts. Each distinct unit is split once for each of its variants."""
+    """Encodes batches of texts. Each distinct unit is split once for each series of skips it meets."""
 
     def __init__(self, vocabulary: PieceVocabulary, dropout: float, seed: int):
         self.vocabulary, self.dropout, self.seed = vocabulary, dropout, seed
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, tuple[np.ndarray, int]] = {}
+
+    def _gaps(self, draws: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """How many candidates are taken before the next skip, if each is skipped with the same chance."""
+        chance = ((mix(draws + mix(np.atleast_1d(turn))) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+        if self.dropout >= 1:
+            return np.zeros(len(chance), np.int64)
+        return np.minimum(np.log(chance) / np.log1p(-self.dropout), 1 << 40).astype(np.int64)
+
+    def _split(self, raw: bytes, start: np.ndarray, end: np.ndarray, units: np.ndarray,
+               draws: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Some series of ids, and which of them each occurrence of a unit gets.
+
+        All occurrences begin with the split without skips. Those whose next skip lies among its
+        candidates go on to the split with that skip, and so on.
+        """
+        each: list[np.ndarray] = []
+        where, after = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+        left, skipped = np.arange(len(start)), []
+        if self.dropout:
+            long = end - start >= LONG
+            for i in np.flatnonzero(long).tolist():
+                # Each merge makes two candidates at most, so there are fewer than three for each byte.
+                skips = np.cumsum(self._gaps(draws[i:i + 1], np.arange(3 * (end[i] - start[i]))) + 1) - 1
+                where[i] = len(each)
+                each.append(np.array(self.vocabulary.encode_unit(raw[start[i]:end[i]].decode(), skips.tolist())[0], np.int32))
+            left = left[~long]
+        units = units.copy()
+        while len(left):
+            keys, at, turn = np.unique(units[left], return_index=True, return_inverse=True)
+            if len(self.known) + len(keys) > CACHED:
+                self.known = {}
+            steps = np.zeros(len(keys), np.int64)
+            where[left] = len(each) + turn
+            for k, (key, i) in enumerate(zip(keys.tolist(), left[at].tolist())):
+                if key not in self.known:
+                    ids, n = self.vocabulary.encode_unit(raw[start[i]:end[i]].decode(), [x[i] for x in skipped])
+                    self.known[key] = np.array(ids, np.int32), n
+                ids, steps[k] = self.known[key]
+                each.append(ids)
+            if not self.dropout:
+                break
+            skip = after[left] + self._gaps(draws[left], len(skipped))
+            more = skip < steps[turn]
+            left, skip = left[more], skip[more]
+            after[left] = skip + 1
+            units[left] = mix(units[left] + mix(skip + 1))
+            skipped.append(after - 1)
+        return each, where
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Ids of each text, led by a space as in the library; an empty text has none."""
@@ -111,22 +165,10 @@ class PieceEncoder:
         edges = np.flatnonzero(cut)
         start, end = edges[:-1], edges[1:]
         first = np.searchsorted(start, texts.offsets)
-        keys = texts.span_hash(start, end)
-        if self.dropout:
-            # Which variant a place gets depends on its text and on where it stands there.
-            own = texts.span_hash(texts.offsets[:-1], texts.offsets[1:])
-            place = np.arange(len(start)) - np.repeat(first[:-1], np.diff(first))
-            turn = mix(np.repeat(own, np.diff(first)) + place.astype(np.uint64) + np.uint64(self.seed)) % np.uint64(VARIANTS)
-            keys = mix(keys + turn * np.uint64(0x9E3779B97F4A7C15) + np.uint64(self.seed))
-        units, at, where = np.unique(keys, return_index=True, return_inverse=True)
-        units, raw = units.tolist(), data.tobytes()
-        if len(self.known) + len(units) > CACHED:
-            self.known = {}
-        for i, unit in zip(at.tolist(), units):
-            if unit not in self.known:
-                self.known[unit] = np.array(self.vocabulary.encode_unit(
-                    raw[start[i]:end[i]].decode(), unit, self.dropout), np.int32)
-        each = [self.known[unit] for unit in units]
+        own = texts.span_hash(texts.offsets[:-1], texts.offsets[1:])
+        place = np.arange(len(start)) - np.repeat(first[:-1], np.diff(first))
+        draws = mix(mix(np.repeat(own, np.diff(first)) + np.uint64(self.seed)) + place.astype(np.uint64))
+        each, where = self._split(data.tobytes(), start, end, texts.span_hash(start, end), draws)
         size = np.array([len(x) for x in each], np.int64)
         flat = np.concatenate([*each, np.zeros(0, np.int32)])
         begin, sizes = (np.cumsum(size) - size)[where], size[where]

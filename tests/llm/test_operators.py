@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +164,16 @@ def test_pieces_decode_losslessly_and_match_the_library():
     assert [x.tolist() for x in varied[:6]] == [x.tolist() for x in varied[6:]]
 
 
+def test_every_occurrence_of_a_word_drops_merges_anew():
+    vocabulary = pieces.PieceVocabulary(f"{TOKENIZERS}/piece_bpe_32k.model")
+    ids = pieces.PieceEncoder(vocabulary, 0.1, 1).encode(pa.array(["unbelievable " * 5000]))[0]
+    begins = np.flatnonzero(vocabulary.spelled[vocabulary.starts[ids]] == 32)[:5000]
+    seen = Counter(tuple(x.tolist()) for x in np.split(ids, begins[1:]))
+    plain, candidates = vocabulary.encode_unit(" unbelievable")
+    assert len(seen) > 20
+    assert seen[tuple(plain)] / 5000 >= 0.9 ** candidates - 0.03
+
+
 # Personal data invented for this test; the card number is a public test number.
 PERSONAL = ("mail a.b+c@example.org, not @x or a@b; 10.0.0.255 and 1.2.3.256, 4111 1111 1111 1111 but "
             "not 4111 1111 1111 1112, call +1 (555) 010-9999.")

@@ -294,6 +294,16 @@ def test_rules_measure_odd_texts(docs, rows):
     assert short["base_failed"].all() and not short["kept"].any()
 
 
+def test_rules_reject_noise_that_a_language_has_much_of(spark):
+    # Made-up words; one text in nine parts them by bars.
+    rng = np.random.default_rng(6)
+    vocabulary = ["".join(rng.choice(list("aeioulnrst"), rng.integers(3, 9))) for _ in range(300)]
+    texts = [(" | " if i % 9 == 0 else " ").join(rng.choice(vocabulary, 200)) for i in range(180)]
+    docs = spark.createDataFrame([(i, text, "es") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in rules.apply_rules(docs).where("kept").collect()}
+    assert kept == {i for i in range(180) if i % 9}
+
+
 def test_language_and_quality_learn(spark):
     rng = np.random.default_rng(4)
     make = lambda letters: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(60))

@@ -296,8 +296,8 @@ def _meet(table: pa.Table, percent: int) -> pa.Table:
                 near = np.minimum(low, high).astype(np.int64) * 100 >= np.maximum(low, high).astype(np.int64) * percent
                 pairs.append(np.stack([nodes[start + i][near], nodes[start + j][near]], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
-    # Keys with the same holders need one mention.
-    marks = np.add.reduceat(mix(nodes), first[:-1])
+    # Keys with the same holders need one mention, if these can share as many shingles under each.
+    marks = np.add.reduceat(mix(mix(nodes) + commons.astype(np.uint64)), first[:-1])
     once = np.zeros(len(marks), bool)
     once[np.unique(marks, return_index=True)[1]] = True
     wide = np.repeat(signed | (count > SMALL_KEY) & once, count)

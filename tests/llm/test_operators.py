@@ -80,6 +80,14 @@ def test_similar_groups_equal_all_pairs(docs, rows, size, percent, monkeypatch):
     assert sorted(tuple(-1 if x is None else x for x in row) for row in found) == components(rows, size, percent)
 
 
+def test_keys_with_the_same_holders_stay_if_their_bounds_differ():
+    nodes = np.arange(1, 10)
+    packed = {"keys": np.repeat(np.array([5, 6, 7], np.uint64), 9), "nodes": np.tile(nodes, 3),
+              "sizes": np.full(27, 60, np.int32), "commons": np.repeat(np.array([56, 60, 60], np.int32), 9)}
+    met = jaccard._meet(pa.table({name: [x.tobytes()] for name, x in packed.items()}), 90).to_pandas()
+    assert sorted(zip(met["key"], met["common"])) == [(5, 56)] * 9 + [(6, 60)] * 9
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = jaccard.one_of_each_group(docs)
     assert kept.columns == docs.columns

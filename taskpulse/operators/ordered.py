@@ -51,8 +51,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     cond = local["_part"] == offsets["_opart"]
     for g in gcols:
         cond = cond & local[g].eqNullSafe(offsets[f"_og_{g}"])
-    # One row per partition and group: bounded by the partition count times the groups.
-    joined = local.join(F.broadcast(offsets), cond, "left")
+    joined = local.join(offsets, cond, "left")
     return joined.select(
         *df.columns,
         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in value_cols])

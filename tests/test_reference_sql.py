@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from taskpulse.jobs import dataset, io, kpi, model, quality
+from taskpulse.jobs import changelog, dataset, io, kpi, model, quality
+from taskpulse.plans import changelog_sql as csq
 from taskpulse.plans import dataset_sql as dsq
 from taskpulse.plans import features_sql as fsq
 from taskpulse.plans import kpi_sql as ksq
@@ -23,6 +24,9 @@ CASES = [
     (dataset.bridge_pick_one, dsq.BRIDGE_PICK_ONE_SQL, False),
     (dataset.subtask_rollup, dsq.SUBTASK_ROLLUP_SQL, False),
     (dataset.revision_rollup, dsq.REVISION_ROLLUP_SQL, False),
+    (changelog.task_timeline, csq.TASK_TIMELINE_SQL, False),
+    (changelog.backlog_history, csq.BACKLOG_HISTORY_SQL, True),
+    (changelog.deadline_slippage, csq.DEADLINE_SLIPPAGE_SQL, True),
     (io.ingest_raw_extract, qsq.INGEST_RAW_EXTRACT_SQL, False),
     (io.dataset_csv_round_trip, dsq.ANALYTICAL_DATASET_SQL, True),
     (quality.quality_audit_report, qsq.QUALITY_AUDIT_REPORT_SQL, True),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions import overdue_label, ratio_half_up
 from taskpulse.plans import dataset as ds
-from taskpulse.plans import explore, kpi
+from taskpulse.plans import explore, hierarchy, kpi
 from taskpulse.session import resolve_as_of
 from taskpulse.sources.extract import as_extract
 from taskpulse.sources.tables import write_table
@@ -45,6 +45,11 @@ def kpi_employee(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     return kpi.employee(_dataset(spark, source, as_of))
 
 
+def hierarchy_progress(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Completion and overdue work of every goal, KSI, milestone, KPI and major activity."""
+    return hierarchy.progress(_dataset(spark, source, as_of), hierarchy.nodes(as_extract(spark, source)))
+
+
 def kpi_report_suite(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Build the dataset once, store it, derive the five KPI reports from the stored copy,
     store each, and return them stacked as (report, group_name, metric, value)."""

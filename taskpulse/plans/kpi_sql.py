@@ -125,3 +125,20 @@ SELECT count(*) AS n_pairs,
   CASE WHEN count(*) >= 2 AND var_pop(w) > 0 AND var_pop(d) > 0 THEN round(corr(w, d), 3) END
     AS weight_delay_r
 FROM q"""
+
+_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, n.id AS node_id, n.{name} AS node_name, d.task_id, d.status, "
+    f"d.calculated_overdue FROM {table} n LEFT JOIN dataset d ON d.{column} = n.id"
+    for level, table, name, column in [
+        ("goal", "cur_goal", "goal_name", "goal_id"), ("ksi", "cur_ksi", "ksi_name", "ksi_id"),
+        ("milestone", "cur_milestone", "milestone_name", "milestone_id"),
+        ("kpi", "cur_kpi", "kpi_name", "kpi_id"),
+        ("major_activity", "cur_activity", "activity_name", "major_activity_id")])
+
+HIERARCHY_PROGRESS_SQL = "WITH " + DATASET_CTES_SQL + ", counted AS (" + f"""
+  SELECT level, node_id, node_name, count(task_id) AS total_tasks,
+    count(task_id) FILTER (WHERE status = 'completed') AS completed_tasks,
+    count(task_id) FILTER (WHERE calculated_overdue) AS overdue_tasks
+  FROM ({_LEVELS_SQL}) GROUP BY ALL)
+SELECT *, {pct_sql('completed_tasks', 'total_tasks')} AS completion_rate,
+  {pct_sql('overdue_tasks', 'total_tasks')} AS overdue_rate FROM counted"""

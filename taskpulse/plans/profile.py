@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions import ratio_half_up
+from taskpulse.operators.dedupe import dedupe_copies, latest_by_key
 from taskpulse.sources.extract import Extract
 from taskpulse.sources.schemas import ALL_TABLES, CLONE_CHECK_TABLES, MAIN_TABLES, key_column
 
+# Flags in one 64-bit number, without its sign.
+FLAGS = 63
+
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -41,33 +45,45 @@ def exact_duplicates(extract: Extract, tables: Sequence[str] = CLONE_CHECK_TABLE
     return _stack(frames)
 
 
-def column_profile(frame: DataFrame, table: str) -> DataFrame:
-    """One row per column of `frame`: ordinal, type, rows, NULLs and percent missing."""
-    fields = frame.schema.fields
-    counts = frame.agg(F.count(F.lit(1)).alias("_rows"),
-                       *[F.count_if(F.col(f.name).isNull()).alias(f"_n{i}")
-                         for i, f in enumerate(fields)])
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"_n{i}").alias("null_count"))
-        for i, f in enumerate(fields)]))
-    return (counts.select(F.col("_rows").alias("total_rows"), per_column.alias("c"))
-            .select(F.lit(table).alias("table_name"), "c.column_name",
-                    F.col("c.ordinal").cast("int").alias("ordinal"), "c.data_type",
-                    F.col("total_rows").cast("long").alias("total_rows"),
-                    F.col("c.null_count").cast("long").alias("null_count"))
-            .withColumn("pct_missing",
-                        F.coalesce(ratio_half_up(F.col("null_count"), F.col("total_rows")),
-                                   F.lit(0.0))))
+def null_flags(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Only the columns `keep`, and which columns of `frame` are NULL: one bit for each, 63 to a
+    number `_nulls<i>`."""
+    bits = [F.shiftleft(F.col(f"`{c}`").isNull().cast("long"), i % FLAGS)
+            for i, c in enumerate(frame.columns)]
+    words = [sum(bits[i + 1:i + FLAGS], bits[i]) for i in range(0, len(bits), FLAGS)]
+    return frame.select(*keep, *[w.alias(f"_nulls{i}") for i, w in enumerate(words)])
 
 
 def columns_profile(extract: Extract, tables: Sequence[str] = MAIN_TABLES) -> DataFrame:
-    """Missing values of every column of each table reduced to one row per id."""
+    """One row per column of each table reduced to one row per id: ordinal, type, rows, NULLs and
+    percent missing.
+
+    Values are replaced by NULL flags first, so the reduction exchanges no text.
+    """
     frames = []
     for t in tables:
-        stored = extract.stored_columns(t)
-        frames.append(column_profile(extract.current(t, stored), t))
+        stored = extract.raw(t, extract.stored_columns(t))
+        key, fields = key_column(t), stored.schema.fields
+        if t == "tasks_task":
+            flags = latest_by_key(null_flags(stored, [key, "updated_date"]), key, "updated_date")
+        else:
+            flags = dedupe_copies(null_flags(stored, [key]), [key])
+        counts = flags.agg(F.count(F.lit(1)).alias("_rows"), *[
+            F.sum(F.shiftright(f"_nulls{i // FLAGS}", i % FLAGS).bitwiseAND(1)).alias(f"_n{i}")
+            for i in range(len(fields))])
+        per_column = F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.coalesce(f"_n{i}", F.lit(0)).alias("null_count"))
+            for i, f in enumerate(fields)]))
+        frames.append(
+            counts.select(F.col("_rows").alias("total_rows"), per_column.alias("c"))
+            .select(F.lit(t).alias("table_name"), "c.column_name",
+                    F.col("c.ordinal").cast("int").alias("ordinal"), "c.data_type",
+                    F.col("total_rows").cast("long").alias("total_rows"),
+                    F.col("c.null_count").cast("long").alias("null_count"))
+            .withColumn("pct_missing", F.coalesce(
+                ratio_half_up(F.col("null_count"), F.col("total_rows")), F.lit(0.0))))
     return _stack(frames)
 
 

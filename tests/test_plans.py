@@ -9,6 +9,8 @@ import io
 import pytest
 
 from taskpulse.jobs import dataset, kpi, model, quality
+from taskpulse.plans import profile
+from taskpulse.sources.extract import Extract
 
 AS_OF = dt.date(2027, 1, 8)
 
@@ -86,3 +88,9 @@ def test_results_do_not_depend_on_join_strategy(spark, source):
             else:
                 spark.conf.set(k, v)
     assert before == after
+
+
+def test_column_profile_exchanges_no_text(spark, source):
+    blocks = plan_text(profile.columns_profile(Extract(spark, source))).split("\n\n")
+    exchanged = [b for b in blocks if ") Exchange" in b.splitlines()[0]]
+    assert exchanged and not any(c in b for b in exchanged for c in ("_name#", "description#"))

@@ -58,6 +58,7 @@ CASES = [
     (quality.check_department_conflicts, qsq.CHECK_DEPARTMENT_CONFLICTS_SQL, False),
     (quality.check_no_orphaned_subtasks, qsq.CHECK_NO_ORPHANED_SUBTASKS_SQL, False),
     (kpi.department_overdue_from_raw, ksq.DEPARTMENT_OVERDUE_FROM_RAW_SQL, True),
+    (kpi.hierarchy_progress, ksq.HIERARCHY_PROGRESS_SQL, True),
     (kpi.kpi_organization, ksq.KPI_ORGANIZATION_SQL, True),
     (kpi.kpi_average_delay, ksq.KPI_AVERAGE_DELAY_SQL, True),
     (kpi.kpi_department, ksq.KPI_DEPARTMENT_SQL, True),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,10 @@ from pyspark.sql import functions as F
 from taskpulse.functions import COMPLETED
 from taskpulse.operators import metrics
 from taskpulse.plans import explore, features, gates, model
+from taskpulse.plans.dataset import organisation_links
 from taskpulse.session import output_path, resolve_as_of
 from taskpulse.sources.extract import as_extract
-from taskpulse.sources.tables import write_table
+from taskpulse.sources.tables import reused_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,42 +30,39 @@ class Training:
         self.extract = as_extract(spark, source)
         self.as_of = resolve_as_of(as_of)
         self.train_frac = train_frac
-        self._features = None
-        self._split = None
-        self._design = None
 
-    @property
+    def _build_features(self) -> DataFrame:
+        # The current tasks feed the population, the workload intervals and the
+        # employee lookup: reduce them once and store them.
+        tasks = write_table(self.extract.current("tasks_task", features.TASK_INPUT_COLUMNS),
+                            "feature_current_tasks")
+        return features.feature_table(self.extract, self.as_of, tasks=tasks)
+
+    @functools.cached_property
     def features(self) -> DataFrame:
-        if self._features is None:
-            # The current tasks feed the population, the workload intervals and the
-            # employee lookup: reduce them once and store them.
-            tasks = write_table(self.extract.current("tasks_task", features.TASK_INPUT_COLUMNS),
-                                "feature_current_tasks")
-            self._features = write_table(
-                features.feature_table(self.extract, self.as_of, tasks=tasks), "feature_table")
-        return self._features
-
-    @property
-    def split(self) -> DataFrame:
-        if self._split is None:
-            self._split = model.time_split(self.features, self.train_frac)
-        return self._split
-
-    @property
+        """The feature table; one stored before for the same files and date is used again."""
+        version = self.extract.version(features.SOURCE_TABLES)
+        if version is None:
+            return write_table(self._build_features(), "feature_table")
+        return reused_table(self.spark, "feature_table", [version, self.as_of, features.FEATURE_COLUMNS],
+                            self._build_features)
+
+    @functools.cached_property
+    def cutoff(self) -> dt.date | None:
+        return model.time_split_cutoff(self.features, train_frac=self.train_frac)
+
+    @functools.cached_property
     def design(self) -> model.Design:
-        if self._design is None:
-            d = model.design(self.features, self.split)
-            # Stored once: class counts, fitting, scoring and reports all read it.
-            d.matrix = write_table(d.matrix, "design_matrix")
-            self._design = d
-        return self._design
+        d = model.design(self.kept(), self.cutoff)
+        # Stored once: class counts, fitting, scoring and reports all read it.
+        d.matrix = write_table(d.matrix, "design_matrix")
+        return d
 
     def kept(self) -> DataFrame:
-        return model.kept_rows(self.features, self.split)
+        return model.kept_rows(self.features, self.cutoff)
 
     def train_rows(self) -> DataFrame:
-        s = self.split.filter(F.col("split") == F.lit("train")).select("task_id")
-        return self.features.join(s, "task_id", "left_semi")
+        return self.features.filter(F.col("planned_start_date") < F.lit(self.cutoff))
 
 
 def feat_eligible_population(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +109,7 @@ def check_population_runway(spark: SparkSession, source: str) -> DataFrame:
 
 def ml_time_split(spark: SparkSession, source: str, as_of=None,
                   train_frac: float = 0.8) -> DataFrame:
-    return Training(spark, source, as_of, train_frac).split
+    return model.time_split(Training(spark, source, as_of).features, train_frac)
 
 
 def ml_one_hot(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -156,15 +157,23 @@ def check_matrix_nulls(spark: SparkSession, source: str, as_of=None) -> DataFram
     return gates.matrix_nulls(matrix, run.design.state.feature_columns + ["label"])
 
 
+def _with_group_keys(run: Training, rows: DataFrame) -> DataFrame:
+    return model.with_group_keys(rows, run.extract.current("tasks_task", ["id", "major_activity_id"]),
+                                 run.extract.current("basedata_position", ["id", "department_id"]))
+
+
 def feat_group_history(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """How completion times varied in each task's department, and how often tasks of its activity
+    were overdue, both learned from the train split."""
     run = Training(spark, source, as_of)
-    return model.group_history(run.kept(), run.extract.current("tasks_task",
-                                                               ["id", "major_activity_id"]))
+    keyed = write_table(_with_group_keys(run, run.kept()), "features_with_group_keys")
+    return model.GroupHistory.learn(keyed).attach(keyed).select(
+        "task_id", "split", *model.HISTORY_FEATURES)
 
 
 def eda_start_status_counts(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     run = Training(spark, source, as_of)
-    return explore.start_status_counts(run.features, run.split)
+    return explore.start_status_counts(run.features, model.time_split(run.features))
 
 
 def eda_label_balance(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -191,28 +200,128 @@ class TrainedRun:
         self.run, self.model, self.state, self.scored, self.path = run, fitted, state, scored, path
 
 
+def fit_design(d: model.Design):
+    """Fit the model on the train rows of a design and score its test rows."""
+    weighted = model.with_class_weights(d.matrix.filter(F.col("split") == F.lit("train")),
+                                        d.state.negatives, d.state.positives)
+    fitted = model.fit(weighted, d.state)
+    return fitted, model.score(fitted, d.matrix.filter(F.col("split") == F.lit("test")), d.state)
+
+
 def train_overdue_model(spark: SparkSession, source: str, as_of=None,
                         model_path: str | None = None) -> TrainedRun:
     run = Training(spark, source, as_of)
     d = run.design
-    neg, pos = d.state.negatives, d.state.positives
-    weighted = model.with_class_weights(d.matrix.filter(F.col("split") == F.lit("train")),
-                                        neg, pos)
-    fitted = model.fit(weighted, d.state)
+    fitted, scored = fit_design(d)
     path = model_path or output_path(spark, "overdue_risk_model")
     model.save(fitted, d.rates, d.state, path)
-    test = d.matrix.filter(F.col("split") == F.lit("test"))
-    scored = model.score(fitted, test, d.state)
     return TrainedRun(run, fitted, d.state, scored, path)
 
 
+def test_scores(spark: SparkSession, source: str, as_of=None,
+                model_path: str | None = None) -> DataFrame:
+    """The labelled test tasks with their features as in the design matrix, `label` and the saved
+    model's `predicted_proba`; without `model_path` a model is trained first."""
+    if model_path is None:
+        return train_overdue_model(spark, source, as_of).scored
+    saved, run = model.load(spark, model_path), Training(spark, source, as_of)
+    kept = run.kept()
+    rows = kept.filter(F.col("split") == F.lit("test"))
+    if saved.history:
+        rows = saved.history.attach(_with_group_keys(run, rows))
+    prepared = model.apply_saved(rows, saved, medians=model.split_medians(kept))
+    return model.score(saved.model, prepared, saved.state)
+
+
+def eval_model_threshold_report(spark: SparkSession, source: str, as_of=None,
+                                thresholds: Sequence[float] = (0.1, 0.4, 0.6, 0.9),
+                                model_path: str | None = None) -> DataFrame:
+    """How flags of the trained model do on the test tasks, and how much review they make."""
+    return metrics.threshold_report(test_scores(spark, source, as_of, model_path),
+                                    sorted(set(thresholds)), score="predicted_proba")
+
+
+def eval_model_error_rows(spark: SparkSession, source: str, as_of=None, threshold: float = 0.4,
+                          model_path: str | None = None) -> DataFrame:
+    """Every test task that the trained model gets wrong, with the features behind it.  The number
+    of errors of each kind is stored as `model_error_counts`."""
+    errors = write_table(error_rows(test_scores(spark, source, as_of, model_path), threshold),
+                         "model_error_rows")
+    write_table(errors.agg(*[F.count_if(F.col("error_kind") == F.lit(kind)).alias(f"{kind}s")
+                             for kind in ("false_positive", "false_negative")]), "model_error_counts")
+    return errors
+
+
+def side_by_side(work: Callable, items: Sequence) -> list:
+    """Results of `work` for each item, all at once: a fit waits for the driver most of the time."""
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        return list(pool.map(work, items))
+
+
+def backtest_overdue_model(spark: SparkSession, source: str, as_of=None,
+                           fractions: Sequence[float] = (0.5, 0.6, 0.7, 0.8),
+                           threshold: float = 0.4) -> DataFrame:
+    """Refit the model at successive cutoffs, each on all earlier tasks, and test it on those
+    planned to start before the next cutoff."""
+    feats = Training(spark, source, as_of).features
+    cutoffs = [model.time_split_cutoff(feats, train_frac=f) for f in fractions]
+
+    def fold(i: int) -> tuple:
+        cutoff, until = cutoffs[i], [*cutoffs[1:], None][i]
+        kept = model.kept_rows(feats, cutoff, until)
+        d = model.design(kept, cutoff)
+        d.matrix = write_table(d.matrix, f"backtest_matrix_{i}")
+        tests = d.matrix.filter(F.col("split") == F.lit("test")).agg(
+            F.count(F.lit(1)), F.count_if(F.col("label") == F.lit(1))).first()
+        row = (float(fractions[i]), cutoff, d.state.negatives + d.state.positives, *tests)
+        if not d.state.negatives or not d.state.positives:
+            return *row, None, None, None
+        scored = write_table(fit_design(d)[1].select("task_id", "label", "predicted_proba"),
+                             f"backtest_scores_{i}")
+        auc = metrics.roc_auc(scored, score="predicted_proba").first()["roc_auc"]
+        flags = metrics.at_thresholds(scored, [threshold], score="predicted_proba").first()
+        return *row, auc, flags["precision"], flags["recall"]
+
+    return spark.createDataFrame(
+        side_by_side(fold, range(len(fractions))),
+        "train_frac double, cutoff_date date, train_tasks long, test_tasks long, overdue_tasks long, "
+        "roc_auc double, precision double, recall double")
+
+
+def compare_history_features(spark: SparkSession, source: str, as_of=None,
+                             model_path: str | None = None, threshold: float = 0.4) -> DataFrame:
+    """Whether what is known of a task's department and activity improves the model.
+
+    Fits it without and with `HISTORY_FEATURES` on the same train tasks.  The second model is saved
+    with the values learned for them, ready for `score_open_tasks`.
+    """
+    run = Training(spark, source, as_of)
+    keyed = write_table(_with_group_keys(run, run.kept()), "features_with_group_keys")
+    history = model.GroupHistory.learn(keyed)
+    extended = model.design(write_table(history.attach(keyed), "features_with_group_history"),
+                            run.cutoff, model.HISTORY_FEATURES)
+    extended.matrix = write_table(extended.matrix, "design_matrix_with_group_history")
+    (_, base), (fitted, with_history) = side_by_side(fit_design, [run.design, extended])
+    model.save(fitted, extended.rates, extended.state,
+               model_path or output_path(spark, "overdue_risk_history_model"), history)
+    out = None
+    for name, scored in (("base", base), ("history", with_history)):
+        scored = write_table(scored.select("task_id", "label", "predicted_proba"), f"test_scores_{name}")
+        flags = metrics.confusion(scored, [threshold], score="predicted_proba")
+        row = metrics.roc_auc(scored, score="predicted_proba").crossJoin(flags).select(
+            F.lit(name).alias("feature_set"), (F.col("n_positive") + F.col("n_negative")).alias("test_tasks"),
+            F.col("n_positive").alias("overdue_tasks"), "roc_auc", "false_positives", "false_negatives")
+        out = row if out is None else out.unionByName(row)
+    return write_table(out, "history_feature_comparison")
+
+
 def overdue_risk_training(spark: SparkSession, source: str, as_of=None,
                           model_path: str | None = None,
                           thresholds: Sequence[float] = (0.1, 0.4, 0.6, 0.9)) -> DataFrame:
     """Train on the earlier 80% of eligible tasks and score the later ones.
 
-    Saves the model with its fitted state, stores the threshold report, the feature
-    importances and the test scores as tables, and logs the exact ROC-AUC.
+    Saves the model with its fitted state and stores the test scores, the threshold report, the
+    exact ROC-AUC and the feature importances as tables.
     """
     trained = train_overdue_model(spark, source, as_of, model_path)
     out = trained.scored.select(
@@ -225,7 +334,7 @@ def overdue_risk_training(spark: SparkSession, source: str, as_of=None,
     write_table(metrics.threshold_report(scored, thresholds), "overdue_risk_threshold_report")
     write_table(model.importances(trained.model, trained.state),
                 "overdue_risk_feature_importances")
-    auc = metrics.roc_auc(scored).first()
+    auc = write_table(metrics.roc_auc(scored), "overdue_risk_roc_auc").first()
     log.info("test ROC-AUC %s over %s positives and %s negatives (model saved at %s)",
              auc["roc_auc"], auc["n_positive"], auc["n_negative"], trained.path)
     return stored
@@ -270,6 +379,8 @@ def score_open_tasks(spark: SparkSession, source: str, as_of=None,
     open_rows = feats.filter(F.col("status").isNotNull()
                              & (F.col("status") != F.lit(COMPLETED))
                              & (F.to_date(F.col("prediction_date")) <= F.lit(as_of)))
+    if saved.history:
+        open_rows = saved.history.attach(_with_group_keys(Training(spark, source, as_of), open_rows))
     prepared = model.apply_saved(open_rows, saved)
     scored = model.score(saved.model, prepared, saved.state, out_col="risk_score")
     out = scored.select("task_id", "prediction_date",
@@ -278,10 +389,19 @@ def score_open_tasks(spark: SparkSession, source: str, as_of=None,
     return write_table(out, "open_task_risk_scores")
 
 
-def labelled_test_rows(run: Training) -> DataFrame:
-    """Test-split design rows with their start category, for scoring and error review."""
-    m = run.design.matrix.filter(F.col("split") == F.lit("test"))
-    return m
+def score_open_tasks_drift(spark: SparkSession, source: str, as_of=None,
+                           model_path: str | None = None, threshold: float = 0.4) -> DataFrame:
+    """Share of open tasks flagged as likely late, by department and week of their checkpoint."""
+    scores = score_open_tasks(spark, source, as_of, model_path, threshold)
+    extract = as_extract(spark, source)
+    t = extract.current("tasks_task", ["id", "position_id"])
+    org = organisation_links(extract).select("org_position_id", "department_name")
+    named = (scores.join(t, scores["task_id"] == t["id"], "left")
+             .join(org, F.col("position_id") == F.col("org_position_id"), "left"))
+    week = F.date_trunc("week", "prediction_date").cast("date")
+    counts = named.groupBy(week.alias("week_start"), "department_name").agg(
+        F.count(F.lit(1)).alias("open_tasks"), F.count_if("flagged").alias("flagged_tasks"))
+    return counts.withColumn("flagged_share", F.col("flagged_tasks") / F.col("open_tasks"))
 
 
 def error_rows(scored: DataFrame, threshold: float = 0.4, score: str = "predicted_proba",

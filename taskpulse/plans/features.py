@@ -28,6 +28,9 @@ FEATURE_COLUMNS = POPULATION_COLUMNS + [
     "calculated_overdue",
 ]
 
+# What the feature table is computed from.
+SOURCE_TABLES = ["tasks_task", "tasks_task_history", "basedata_position"]
+
 TASK_INPUT_COLUMNS = [
     "id", "start_date", "end_date", "actual_start_date", "actual_end_date", "status",
     "is_overdue", "weight", "is_planned", "position_id", "department_id",

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskpulse.operators.joins import left_join_nonnull
@@ -62,11 +63,15 @@ def time_split(features: DataFrame, train_frac: float = 0.8,
         F.lit(cutoff).cast("date").alias("cutoff_date"))
 
 
-def kept_rows(features: DataFrame, split: DataFrame) -> DataFrame:
-    """Feature rows with their split, keeping only labelled tasks."""
-    s = split.select(F.col("task_id").alias("_sid"), "split")
-    return (features.filter(F.col("calculated_overdue").isNotNull())
-            .join(s, F.col("task_id") == s["_sid"], "inner").drop("_sid"))
+def kept_rows(features: DataFrame, cutoff: dt.date | None, until: dt.date | None = None) -> DataFrame:
+    """Labelled tasks with their split: 'train' if planned to start before `cutoff`, else 'test'.
+    Tasks planned to start at `until` or later are left out."""
+    start = F.col("planned_start_date")
+    rows = features.filter(F.col("calculated_overdue").isNotNull())
+    if until is not None:
+        rows = rows.filter(start < F.lit(until))
+    is_train = start < F.lit(cutoff) if cutoff is not None else F.lit(False)
+    return rows.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
 @dataclass
@@ -80,6 +85,7 @@ class FittedState:
     positives: int = 0
     feature_columns: list[str] = field(default_factory=list)
     cutoff_date: str | None = None
+    history_fallbacks: list[float] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -89,6 +95,76 @@ class FittedState:
         return cls(**json.loads(text))
 
 
+HISTORY_FEATURES = ["dept_completion_days_var", "activity_overdue_rate"]
+# Parts of the train rows that an activity's rate is learned from apart, and how many tasks of the
+# average rate are added to each activity.
+RATE_FOLDS, RATE_PRIOR = 5, 10
+
+
+@dataclass
+class GroupHistory:
+    """How much completion times varied in each department, and how often tasks of each activity
+    were overdue, with the values for groups that training has not seen."""
+
+    departments: DataFrame
+    activities: DataFrame
+    variance: float
+    rate: float
+
+    @classmethod
+    def learn(cls, keyed: DataFrame) -> GroupHistory:
+        """Learn from the train rows of `with_group_keys`.
+
+        A task takes the days from its start (the planned one, if none was recorded) to its recorded
+        end.  The fallbacks are the same figures over all train rows, 0 where there are none.
+        """
+        train = keyed.filter(F.col("split") == F.lit("train"))
+        days = F.datediff("actual_end_date", F.coalesce("actual_start_date", "planned_start_date"))
+        late = F.col("calculated_overdue")
+        spread = F.var_samp(days)
+        known = train.agg(F.coalesce(spread, F.lit(0.0)),
+                          F.coalesce(F.avg(late.cast("int")), F.lit(0.0))).first()
+        fold = [rate_fold() == F.lit(i) for i in range(RATE_FOLDS)]
+        return cls(train.filter("_department is not null").groupBy(F.col("_department").alias("_dk"))
+                   .agg(spread.alias("_spread")),
+                   train.filter("_activity is not null").groupBy(F.col("_activity").alias("_ak"))
+                   .agg(F.array(*[F.count_if(f) for f in fold]).alias("_tasks"),
+                        F.array(*[F.count_if(f & late) for f in fold]).alias("_late")), *known)
+
+    def attach(self, keyed: DataFrame) -> DataFrame:
+        """Add `HISTORY_FEATURES` to the rows of `with_group_keys`; every row gets both.
+
+        A train row's rate leaves out its own fold.  Otherwise the feature would hold the row's own label,
+        and the model would trust it far more than it can on new tasks.
+        """
+        rows = left_join_nonnull(keyed, self.departments, "_department", "_dk")
+        rows = left_join_nonnull(rows, self.activities, "_activity", "_ak")
+
+        def known(counts: str) -> Column:
+            total = F.aggregate(counts, F.lit(0).cast("long"), lambda x, y: x + y)
+            if "split" in keyed.columns:
+                total = total - F.when(F.col("split") == F.lit("train"), F.get(counts, rate_fold())) \
+                    .otherwise(F.lit(0))
+            return F.coalesce(total, F.lit(0))
+
+        rate = (known("_late") + F.lit(RATE_PRIOR * self.rate)) / (known("_tasks") + F.lit(RATE_PRIOR))
+        return rows.withColumns({
+            HISTORY_FEATURES[0]: F.coalesce("_spread", F.lit(self.variance)), HISTORY_FEATURES[1]: rate}) \
+            .drop("_dk", "_spread", "_ak", "_late", "_tasks", "_department", "_activity")
+
+
+def rate_fold() -> Column:
+    return F.pmod(F.xxhash64("task_id"), F.lit(RATE_FOLDS)).cast("int")
+
+
+def with_group_keys(rows: DataFrame, tasks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add each task's activity and the department of its position: `_activity`, `_department`."""
+    p = positions.select(F.col("id").alias("_pid"), F.col("department_id").alias("_department"))
+    t = tasks.select(F.col("id").alias("_tid"), F.col("major_activity_id").alias("_activity"))
+    rows = left_join_nonnull(rows, p, "position_id", "_pid")
+    return rows.join(t, rows["task_id"] == t["_tid"], "left").drop("_pid", "_tid")
+
+
 def train_categories(kept: DataFrame, col: str = "started_late_cat") -> list[str]:
     rows = kept.filter(F.col("split") == F.lit("train")).select(col).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
@@ -173,8 +249,9 @@ def with_class_weights(prepared: DataFrame, negatives: int, positives: int) -> D
                                 F.lit(negatives / positives)).otherwise(F.lit(1.0)))
 
 
-def feature_columns(categories: list[str], prefix: str = "startcat_") -> list[str]:
-    cols = BASE_FEATURES + [f"{prefix}{c}" for c in categories]
+def feature_columns(categories: list[str], extra: Sequence[str] = (),
+                    prefix: str = "startcat_") -> list[str]:
+    cols = BASE_FEATURES + [f"{prefix}{c}" for c in categories] + list(extra)
     leaked = [c for c in cols if c in LEAKAGE_COLUMNS]
     if leaked:
         raise ValueError(f"leakage columns among model features: {leaked}")
@@ -190,9 +267,9 @@ class Design:
     state: FittedState
 
 
-def design(features: DataFrame, split: DataFrame) -> Design:
-    """Kept rows of both splits with every encoding fitted on train only."""
-    kept = kept_rows(features, split)
+def design(kept: DataFrame, cutoff: dt.date | None, extra: Sequence[str] = ()) -> Design:
+    """The rows of `kept_rows` with every encoding fitted on train only.  `extra` names further
+    columns of `kept` to use as features."""
     # One pass for the scalars fitted on train: start categories (a handful of values),
     # the global overdue rate and the class counts.
     train = F.col("split") == F.lit("train")
@@ -210,11 +287,10 @@ def design(features: DataFrame, split: DataFrame) -> Design:
     prepared = prepare(enc, medians=medians)
     train_median = (exact_quantiles(kept.filter(F.col("split") == F.lit("train")),
                                     "task_weight", [0.5], names=["m"]).first()["m"])
-    cutoff = split.select("cutoff_date").limit(1).collect()
     state = FittedState(categories=cats, global_rate=g, weight_median=train_median,
                         negatives=int(summary["neg"]), positives=int(summary["pos"]),
-                        feature_columns=feature_columns(cats),
-                        cutoff_date=str(cutoff[0][0]) if cutoff and cutoff[0][0] else None)
+                        feature_columns=feature_columns(cats, extra),
+                        cutoff_date=str(cutoff) if cutoff else None)
     return Design(prepared, rates, state)
 
 
@@ -236,7 +312,13 @@ def typed_matrix(d: Design) -> DataFrame:
 
 
 def fit(train: DataFrame, state: FittedState) -> GBTClassificationModel:
-    """Weighted gradient-boosted trees on the train rows."""
+    """Weighted gradient-boosted trees on the train rows.
+
+    Split candidates come from a sample that depends on where rows lie, so they are dealt out by
+    task first: the same rows always give the same model.
+    """
+    parts = train.sparkSession.sparkContext.defaultParallelism
+    train = train.repartition(parts, "task_id").sortWithinPartitions("task_id")
     assembler = VectorAssembler(inputCols=state.feature_columns, outputCol="features",
                                 handleInvalid="keep")
     data = assembler.transform(train).select("features", "label", "sample_weight")
@@ -273,11 +355,16 @@ def importances(model: GBTClassificationModel, state: FittedState) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def save(model: GBTClassificationModel, rates: DataFrame, state: FittedState, path: str) -> None:
+def save(model: GBTClassificationModel, rates: DataFrame, state: FittedState, path: str,
+         history: GroupHistory | None = None) -> None:
     """Save the model with its fitted encodings, rates and medians under `path`."""
-    spark = SparkSession.getActiveSession()
+    spark = rates.sparkSession
     model.write().overwrite().save(f"{path}/model")
     rates.write.mode("overwrite").parquet(f"{path}/department_rates")
+    if history:
+        state = replace(state, history_fallbacks=[history.variance, history.rate])
+        history.departments.write.mode("overwrite").parquet(f"{path}/department_variances")
+        history.activities.write.mode("overwrite").parquet(f"{path}/activity_rates")
     spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1) \
         .write.mode("overwrite").json(f"{path}/state")
 
@@ -287,20 +374,25 @@ class SavedModel:
     model: GBTClassificationModel
     rates: DataFrame
     state: FittedState
+    history: GroupHistory | None = None
 
 
 def load(spark: SparkSession, path: str) -> SavedModel:
     model = GBTClassificationModel.load(f"{path}/model")
     rates = spark.read.parquet(f"{path}/department_rates")
     state = FittedState.from_json(spark.read.json(f"{path}/state").first()["state"])
-    return SavedModel(model, rates, state)
+    history = GroupHistory(
+        spark.read.parquet(f"{path}/department_variances"), spark.read.parquet(f"{path}/activity_rates"),
+        *state.history_fallbacks) if state.history_fallbacks else None
+    return SavedModel(model, rates, state, history)
 
 
-def apply_saved(rows: DataFrame, saved: SavedModel) -> DataFrame:
-    """Encode new rows with the saved state (never refitted)."""
+def apply_saved(rows: DataFrame, saved: SavedModel, medians: DataFrame | None = None) -> DataFrame:
+    """Encode new rows with the saved state (never refitted).  Missing weights get the saved training
+    median, or that of their split if `medians` has one for each."""
     enc = one_hot(rows, saved.state.categories)
     enc = target_encode(enc, saved.rates, saved.state.global_rate)
-    return prepare(enc, weight_median=saved.state.weight_median)
+    return prepare(enc, medians=medians, weight_median=saved.state.weight_median)
 
 
 def impute_by_group(kept: DataFrame, key: str = "department_id",
@@ -316,24 +408,3 @@ def impute_by_group(kept: DataFrame, key: str = "department_id",
     filled = F.coalesce(F.col(value).cast("double"), F.col("_gmed"),
                         F.lit(overall).cast("double"))
     return joined.select("task_id", "split", filled.alias("task_weight_filled"))
-
-
-def group_history(kept: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Extra train-fitted features: per department (the task's own) the sample variance
-    of completion time in days, and per major activity the overdue base rate with the
-    global train rate as fallback."""
-    t = tasks.select(F.col("id").alias("_tid"), F.col("major_activity_id").alias("_act"))
-    rows = kept.join(t, kept["task_id"] == t["_tid"], "left").drop("_tid")
-    train = rows.filter(F.col("split") == F.lit("train"))
-    completion = F.datediff(F.col("actual_end_date"), F.col("actual_start_date"))
-    dept_var = (train.filter(F.col("department_id").isNotNull())
-                .groupBy(F.col("department_id").alias("_dk"))
-                .agg(F.var_samp(completion).alias("dept_completion_days_var")))
-    act_rate = (train.filter(F.col("_act").isNotNull()).groupBy(F.col("_act").alias("_ak"))
-                .agg(F.avg(F.col("calculated_overdue").cast("int")).alias("_arate")))
-    g = global_rate(kept)
-    out = (rows.join(dept_var, rows["department_id"] == dept_var["_dk"], "left")
-           .join(act_rate, F.col("_act") == act_rate["_ak"], "left"))
-    return out.select("task_id", "split", "dept_completion_days_var",
-                      F.coalesce(F.col("_arate"), F.lit(g).cast("double"))
-                      .alias("activity_overdue_rate"))

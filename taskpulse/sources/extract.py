@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskpulse.operators.dedupe import dedupe_copies, latest_by_key
 from taskpulse.sources.schemas import SCHEMAS, key_column
@@ -38,6 +39,18 @@ class Extract:
         df = self.spark.read.format(self.fmt).load(self.path(table))
         return df.select(*wanted)
 
+    def version(self, tables: Sequence[str]) -> str | None:
+        """A digest of the files behind these tables: paths, sizes and times of change.  None if the
+        source can't tell."""
+        files = None
+        for table in tables:
+            found = self.spark.read.format(self.fmt).load(self.path(table)).select(
+                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            files = found if files is None else files.unionByName(found)
+        each = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        row = files.agg(F.sum(each), F.count(F.lit(1))).first()
+        return f"{row[0]}-{row[1]}"
+
     def current(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per id.
 
@@ -96,6 +109,9 @@ class JdbcExtract(Extract):
     def stored_columns(self, table: str) -> list[str]:
         return SCHEMAS[table].fieldNames()
 
+    def version(self, tables: Sequence[str]) -> None:
+        return None
+
     def raw(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         wanted = list(columns) if columns else SCHEMAS[table].fieldNames()
         reader = self.spark.read

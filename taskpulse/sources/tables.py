@@ -6,9 +6,13 @@ lost executor start from the stored files instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.session import output_path
+from taskpulse.session import output_path, shared_dir
 
 
 def write_table(df: DataFrame, name: str, path: str | None = None,
@@ -22,5 +26,21 @@ def write_table(df: DataFrame, name: str, path: str | None = None,
     return stored
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def reused_table(spark: SparkSession, name: str, made_from: Sequence,
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The table `name` stored earlier from the same things, or the one that `build` makes now.
+
+    `made_from` is whatever decides the content, such as the versions of its sources and the
+    parameters.  A record of the stored path is written last, so half-written tables are never found.
+    """
+    digest = hashlib.sha256(repr(tuple(made_from)).encode()).hexdigest()[:32]
+    record = f"{shared_dir(spark)}/taskpulse/{name}-stored/{digest}"
+    try:
+        return spark.read.parquet(spark.read.schema("path string").json(record).first()["path"])
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    path = output_path(spark, name)
+    stored = write_table(build(), name, path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").json(record)
+    return stored

@@ -1,10 +1,10 @@
 """Byte-level BPE as a transducer: bytes go in, tokens come out after a short lookahead.
 
 A series of tokens is what BPE makes of its bytes if and only if no merge could have crossed a border
-between two neighbours. So a machine that guesses where the current token began, and only passes from
-one token to another that may follow it, has exactly one way through any text. `Encoder` follows
-all its guesses at once. A state is the set of guesses still open, with the tokens on which they
-differ; those on which all agree are put out. States and steps are made when first met.
+between two neighbours. So each beginning of a text has one last token, the one that may follow the last
+token of what is before it. `Encoder` follows all borders from which a longer token may yet come.
+Once these have all their earlier tokens in common, they are put out. A state is the bytes since
+then with the token before them; states and steps are made when first met.
 
 `Decoder` is the way back: a machine over tokens that puts out characters as soon as they are whole.
 """
@@ -16,7 +16,7 @@ import functools
 import gc
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_PIECES = 1_000_000
 CACHED_IDS = 10_000_000
-CACHED_STATES = 300_000
+CACHED_STATES = 100_000
+DECODED_ROWS = 500
 NEVER = 1 << 62
 
 _SPACE = np.zeros(256, bool)
@@ -96,15 +97,14 @@ class Merges:
 
 
 class State:
-    """Open guesses: (bytes of the token begun, tokens before it that are not put out yet, the last
-    token before it)."""
+    """Bytes that tokens are not put out for yet, and for each place among them the last token before it."""
 
-    __slots__ = ("guesses", "steps", "end")
+    __slots__ = ("text", "last", "steps", "end")
 
-    def __init__(self, guesses: tuple):
-        self.guesses = guesses
+    def __init__(self, text: bytes, last: list[bytes]):
+        self.text, self.last = text, tuple(last)
         self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.end = next((held for begun, held, _ in guesses if not begun), ())
+        self.end: tuple[int, ...] | None = None
 
 
 class Encoder:
@@ -118,40 +118,54 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
+        self.start = State(b"", [b""])
+        self.states: dict[tuple[bytes, bytes], State] = {}
         gc.unfreeze()
-        self.start = State(((b"", (), None),))
-        self.states = {self.start.guesses: self.start}
+        gc.collect()
+
+    def _ids(self, last: Sequence[bytes], end: int) -> tuple[int, ...]:
+        """The tokens up to a place, found from the last one backwards."""
+        ids = []
+        while end:
+            ids.append(self.ranks[last[end]])
+            end -= len(last[end])
+        return tuple(ids[::-1])
 
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """Where a byte leads, and which tokens are certain then."""
-        open_, whole = [], None
-        for begun, held, last in state.guesses:
-            begun += bytes((byte,))
-            if begun in self.begun:
-                open_.append((begun, held, last))
-            if whole is None and begun in self.ranks and (last is None or self.merges.may_follow(last, begun)):
-                whole = b"", (*held, self.ranks[begun]), begun
-        open_.append(whole)
-        same = 0
-        for tokens in zip(*[held for _, held, _ in open_]):
-            if tokens.count(tokens[0]) < len(tokens):
-                break
-            same += 1
-        out = whole[1][:same]
-        key = tuple([(begun, held[same:], last) for begun, held, last in open_] if same else open_)
+        text, last = state.text + bytes((byte,)), list(state.last)
+        open_, own = {len(text)}, None
+        for at, before in enumerate(state.last):
+            part = text[at:]
+            if part in self.begun:
+                open_.add(at)
+            if own is None and part in self.ranks and (not before or self.merges.may_follow(before, part)):
+                own = part
+        last.append(own)
+        while len(open_) > 1:
+            at = max(open_)
+            open_.remove(at)
+            open_.add(at - len(last[at]))
+        border = open_.pop()
+        rest = text[border:]
+        # The token before matters only to one that begins right after it.
+        key = last[border] if not rest or rest in self.begun else b"", rest
         if key not in self.states:
-            self.states[key] = State(key)
-        state.steps[byte] = found = self.states[key], out
+            self.states[key] = State(rest, [key[0], *last[border + 1:]])
+        state.steps[byte] = found = self.states[key], self._ids(last, border)
         return found
 
-    def encode_bytes(self, data: bytes) -> tuple[int, ...]:
+    def encode_bytes(self, data: bytes) -> list[int]:
         """Ids of bytes that the split pattern doesn't part."""
         state, out = self.start, []
         for byte in data:
             state, new = state.steps.get(byte) or self._step(state, byte)
             if new:
                 out += new
-        return (*out, *state.end)
+        if state.end is None:
+            state.end = self._ids(state.last, len(state.text))
+        out += state.end
+        return out
 
     def encode(self, text: str) -> list[int]:
         return [i for part in self.split(text) for i in self.encode_bytes(part.encode())]
@@ -258,7 +272,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(known.value)
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, len(whole), DECODED_ROWS)):
             texts = [decoder.feed(ids.values.to_numpy().tolist() if ids.is_valid else []) + decoder.end()
                      for ids in batch["ids"]]
             names = [field.name for field in kept]

@@ -38,8 +38,9 @@ def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep lines that many documents share in one of them."""
-    return _with_text(drop_repeated_lines(docs).select("row.*", "kept").drop("text")
-                      .withColumnRenamed("kept", "text"), docs.columns)
+    found = drop_repeated_lines(docs)
+    return _with_text(found.select(*(F.col("kept" if c == "text" else f"row.`{c}`").alias(c)
+                                     for c in docs.columns)), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

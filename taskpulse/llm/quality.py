@@ -22,6 +22,7 @@ from taskpulse.llm.text import Texts, documents, group_of, held_out, text_slices
 ROWS = 1 << 18
 SIZE = 16
 GRAMS = (2, 4)
+TEXTS_PER_LABEL = 3000
 
 
 @dataclass
@@ -55,7 +56,7 @@ def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (texts.span_hash(at, at + n) & np.uint64(ROWS - 1)).astype(np.int64), np.repeat(text, grams)
 
 
-def train_quality_model(labelled: DataFrame, texts_per_label: int = 3000, epochs: int = 6, seed: int = 1) -> QualityModel:
+def train_quality_model(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, epochs: int = 6, seed: int = 1) -> QualityModel:
     """Learn from the columns text and quality (1 good, 0 bad).
 
     At most `texts_per_label` texts of each label are used, chosen by their hash. Rows without a
@@ -111,11 +112,27 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def sampled_labels(labels: DataFrame, per_label: int) -> DataFrame:
+    """About `per_label` rows of each label from `labels` (doc_id, quality), chosen by the hash of
+    doc_id, so that only the texts of these need to be fetched."""
+    counts = labels.where("quality in (0, 1)").groupBy("quality").count().collect()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / F.lit(1 << 31)
+    chosen = F.lit(False)
+    for quality, n in counts:
+        chosen |= (F.col("quality") == quality) & (place < per_label / n)
+    return labels.where(chosen)
+
+
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Quality of each of `documents`, learned from the labels of those that aren't held out."""
-    docs = documents(spark, source)
+    """Quality of each of `documents`, learned from the labels of those that aren't held out.
+
+    Rows that repeat a doc_id are scored each, and may each be learned from.
+    """
+    docs = documents(spark, source).select("doc_id", "text")
     labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "quality") \
         .where(~held_out(F.col("doc_id"), 4)).distinct()
-    return score_quality(docs, train_quality_model(docs.join(labels, "doc_id"))).select(
+    # The sample has about 3000 rows a label, whatever the size of the tables.
+    learned = docs.join(F.broadcast(sampled_labels(labels, TEXTS_PER_LABEL)), "doc_id")
+    return score_quality(docs, train_quality_model(learned)).select(
         "doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -35,11 +35,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def midnight_micros(date: Column | str) -> Column:
-    """Microseconds since the epoch of midnight UTC at the start of a date."""
-    return F.unix_date(_col(date)).cast("long") * F.lit(MICROS_PER_DAY)
-
-
 def is_completed(status: Column | str = "status") -> Column:
     """Status is exactly 'completed'; NULL when the status is NULL."""
     return _col(status) == F.lit(COMPLETED)

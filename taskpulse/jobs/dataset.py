@@ -7,7 +7,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators.dedupe import dedupe_copies
 from taskpulse.plans import dataset as ds
 from taskpulse.plans import gates
 from taskpulse.session import resolve_as_of
@@ -46,11 +45,6 @@ def dedupe_by_key(spark: SparkSession, source: str) -> DataFrame:
     return as_extract(spark, source).current("tasks_task")
 
 
-def dedupe_copies_of(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Any other table with exact copies reduced to one row per id."""
-    return dedupe_copies(as_extract(spark, source).raw(table), ["id"])
-
-
 def bridge_pick_one(spark: SparkSession, source: str) -> DataFrame:
     return ds.bridge_pick_one(as_extract(spark, source))
 

@@ -69,10 +69,5 @@ def resolve_as_of(as_of: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(as_of))
 
 
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so the path can be used with local file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "output_path", "today_utc",
-           "resolve_as_of", "local_path"]
+           "resolve_as_of"]

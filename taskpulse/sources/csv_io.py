@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Stands for a quoted empty field while reading, so it is not taken for NULL.
+# Stands for a quoted empty field while reading, so it is not taken for NULL.  A text of NUL
+# characters alone is written with one more, which tells it from the mark.
 _EMPTY_MARK = "\u0000"
+_ONLY_NUL = "^\\x00+$"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -31,12 +33,17 @@ READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
                 "emptyValue": _EMPTY_MARK}
 
 
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked = df.withColumns({c: F.when(F.col(c).rlike(_ONLY_NUL), F.concat(F.col(c), F.lit(_EMPTY_MARK)))
+                            .otherwise(F.col(c)) for c in _texts(df.schema)})
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
-                           for c in text})
+    return df.withColumns({c: F.when(F.col(c).rlike(_ONLY_NUL), F.substring(c, 2, 1 << 30))
+                           .otherwise(F.col(c)) for c in _texts(schema)})

@@ -23,8 +23,10 @@ def batch_path(root: str, batch_id: int) -> str:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # the folder does not exist yet
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing written yet
 
 
 def read_rows(spark: SparkSession, root: str) -> DataFrame:

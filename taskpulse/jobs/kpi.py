@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions import overdue_label, ratio_half_up
 from taskpulse.plans import dataset as ds
-from taskpulse.plans import explore, hierarchy, kpi
+from taskpulse.plans import explore, hierarchy, kpi, planning
 from taskpulse.session import resolve_as_of
 from taskpulse.sources.extract import as_extract
 from taskpulse.sources.tables import write_table
@@ -50,6 +50,24 @@ def hierarchy_progress(spark: SparkSession, source: str, as_of=None) -> DataFram
     return hierarchy.progress(_dataset(spark, source, as_of), hierarchy.nodes(as_extract(spark, source)))
 
 
+def fair_position_comparison(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Overdue tasks of each position title against the number expected from its kinds of work."""
+    return kpi.position_against_expected(_dataset(spark, source, as_of))
+
+
+def completion_time_curve(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """How long tasks of each department take from their planned start, unfinished ones counted."""
+    as_of = resolve_as_of(as_of)
+    return planning.completion_curve(_dataset(spark, source, as_of), as_of)
+
+
+def peak_workload(spark: SparkSession, source: str) -> DataFrame:
+    """When each employee has the most tasks planned at the same time."""
+    ex = as_extract(spark, source)
+    tasks = ex.current("tasks_task", ["id", "position_id", "start_date", "end_date", "updated_date"])
+    return planning.peak_workload(tasks, ex.current("basedata_position", ["id", "user_id"]))
+
+
 def kpi_report_suite(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Build the dataset once, store it, derive the five KPI reports from the stored copy,
     store each, and return them stacked as (report, group_name, metric, value)."""

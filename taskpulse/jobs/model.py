@@ -86,6 +86,13 @@ def feat_start_unknown_reason(spark: SparkSession, source: str) -> DataFrame:
     return features.start_unknown_reason(features.population(as_extract(spark, source)))
 
 
+def recover_unlogged_starts(spark: SparkSession, source: str) -> DataFrame:
+    """Which tasks without a known start had really not begun by their checkpoint, and which had."""
+    ex = as_extract(spark, source)
+    history = ex.raw("tasks_task_history", ["history_relation_id", "history_date", "status"])
+    return features.unlogged_starts(features.population(ex), history)
+
+
 def feat_employee_workload(spark: SparkSession, source: str) -> DataFrame:
     ex = as_extract(spark, source)
     tasks = ex.current("tasks_task", ["id", "position_id", "status", "start_date", "end_date",
@@ -252,6 +259,16 @@ def eval_model_error_rows(spark: SparkSession, source: str, as_of=None, threshol
     return errors
 
 
+def compare_simple_rules(spark: SparkSession, source: str, as_of=None, threshold: float = 0.4,
+                         model_path: str | None = None) -> DataFrame:
+    """Whether the trained model beats two rules that need no model: flag tasks without a known
+    start a week after the planned one, and flag every task."""
+    return metrics.compare_flags(test_scores(spark, source, as_of, model_path), {
+        "model": F.col("predicted_proba") >= F.lit(float(threshold)),
+        "not_started": F.col("started_late_cat") == F.lit("unknown"),
+        "all": F.lit(True)})
+
+
 def side_by_side(work: Callable, items: Sequence) -> list:
     """Results of `work` for each item, all at once: a fit waits for the driver most of the time."""
     with ThreadPoolExecutor(max(1, len(items))) as pool:

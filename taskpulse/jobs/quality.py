@@ -158,6 +158,15 @@ def quality_audit_report(spark: SparkSession, source: str,
     return write_table(report, "quality_audit")
 
 
+def quality_issue_list(spark: SparkSession, source: str,
+                       as_of: dt.date | str | None = None) -> DataFrame:
+    """Every record that fails a check of the audit, stored as a table for data owners to work through."""
+    ex = as_extract(spark, source)
+    tasks = write_table(_tasks(ex), "audit_current_tasks")
+    return write_table(quality.failing_records(quality.AuditInputs(ex, tasks), resolve_as_of(as_of)),
+                       "quality_issues")
+
+
 def drop_impossible_dates(spark: SparkSession, source: str) -> DataFrame:
     tasks = as_extract(spark, source).current("tasks_task")
     bad = ((F.col("end_date") < F.col("start_date"))

@@ -70,6 +70,24 @@ def threshold_report(scored: DataFrame, thresholds: Sequence[float] = (0.1, 0.4,
         fp.alias("on_time_flagged_incorrectly"), (tp + fp).alias("review_workload"))
 
 
+def compare_flags(rows: DataFrame, rules: dict[str, Column], label: str = "label") -> DataFrame:
+    """One row per named rule: how many rows it flags and how well these match the label.  All rules
+    are counted in one pass."""
+    late = F.col(label) == F.lit(1)
+    counts = rows.agg(F.count(F.lit(1)).alias("test_tasks"), F.count_if(late).alias("overdue_tasks"), *[
+        F.struct(F.lit(name).alias("rule"), F.count_if(flag).alias("flagged_tasks"),
+                 F.count_if(flag & late).alias("caught_overdue")).alias(f"_{i}")
+        for i, (name, flag) in enumerate(rules.items())])
+    each = F.explode(F.array(*[f"_{i}" for i in range(len(rules))])).alias("r")
+    total, overdue = F.col("test_tasks"), F.col("overdue_tasks")
+    flagged, caught = F.col("flagged_tasks"), F.col("caught_overdue")
+    right = caught + (total - overdue) - (flagged - caught)
+    return counts.select("test_tasks", "overdue_tasks", each).select(
+        "r.rule", "test_tasks", "overdue_tasks", "r.flagged_tasks", "r.caught_overdue").select(
+        "*", _safe_ratio(caught, flagged).alias("precision"),
+        _safe_ratio(caught, overdue).alias("recall"), _safe_ratio(right, total).alias("accuracy"))
+
+
 def class_report(scored: DataFrame, threshold: float = 0.5, label: str = "label",
                  score: str = "score") -> DataFrame:
     """Per class 0 and 1: precision, recall, F1 and support."""

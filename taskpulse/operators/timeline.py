@@ -71,3 +71,31 @@ def intervals_covering(points: DataFrame, point_group: str, point_date: str,
                         & (keyed["_pday"] == level["_day"]), "left")
     return (joined.withColumn(out_col, F.col("_open").cast("long"))
             .drop("_g", "_day", "_open", "_pday"))
+
+
+def busiest_stretch(intervals: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """When most `intervals` of a group cover the same day, both their ends included.
+
+    One row per group with a valid interval: the group, `intervals` (how many it has), `most` (the
+    largest number on one day), `first_day` (the first such day) and `last_day` (the last before
+    that number changes).  Rows with a NULL group, start or end, or an end before the start, are
+    ignored.
+    """
+    step, day = F.col("_m.step"), F.col("_m.day")
+    ends = F.array(F.struct(F.unix_date(start).alias("day"), F.lit(1).alias("step")),
+                   F.struct((F.unix_date(end) + F.lit(1)).alias("day"), F.lit(-1).alias("step")))
+    daily = (intervals.filter(F.col(group).isNotNull() & (F.col(start) <= F.col(end)))
+             .select(group, F.explode(ends).alias("_m"))
+             .groupBy(group, day.alias("_day"))
+             .agg(F.sum(step).alias("_step"), F.count_if(step > 0).alias("_begun")))
+    in_order = Window.partitionBy(group).orderBy("_day")
+    # Days on which as many end as begin change nothing, so a stretch runs on over them.
+    levels = (daily.withColumn("_all", F.sum("_begun").over(Window.partitionBy(group)))
+              .filter(F.col("_step") != 0)
+              .select(group, "_all", "_day", F.sum("_step").over(in_order).alias("_level"),
+                      F.lead("_day").over(in_order).alias("_until")))
+    top = F.max(F.struct("_level", (-F.col("_day")).alias("_early"), "_until", "_all")).alias("_t")
+    return levels.groupBy(group).agg(top).select(
+        group, F.col("_t._all").alias("intervals"), F.col("_t._level").alias("most"),
+        F.date_from_unix_date(-F.col("_t._early")).alias("first_day"),
+        F.date_from_unix_date(F.col("_t._until") - F.lit(1)).alias("last_day"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions import COMPLETED, overdue_label
+from taskpulse.functions.expressions import MICROS_PER_DAY, utc_micros
 from taskpulse.operators.timeline import events_up_to, intervals_covering
 from taskpulse.sources.extract import Extract
 
@@ -28,6 +29,9 @@ FEATURE_COLUMNS = POPULATION_COLUMNS + [
     "calculated_overdue",
 ]
 
+# Statuses that a task only has once somebody works on it.
+WORK_STATUSES = ["in_progress", COMPLETED]
+
 # What the feature table is computed from.
 SOURCE_TABLES = ["tasks_task", "tasks_task_history", "basedata_position"]
 
@@ -94,6 +98,24 @@ def start_unknown_reason(population: DataFrame) -> DataFrame:
     return population.select("task_id", reason.alias("start_unknown_reason"))
 
 
+def unlogged_starts(population: DataFrame, history: DataFrame) -> DataFrame:
+    """Tasks without a known start at their checkpoint, and whether the change log had shown work on
+    them by then.
+
+    Only the first change to a status that means work matters, so the log is reduced to one row
+    per task before it is joined.
+    """
+    unknown = with_started_late(population).filter(F.col("started_late_cat") == F.lit("unknown"))
+    work = (history.filter(F.col("status").isin(WORK_STATUSES))
+            .groupBy(F.col("history_relation_id").alias("_log_task"))
+            .agg(F.min("history_date").alias("_first")))
+    checkpoint = F.unix_date(checkpoint_date()).cast("long") * F.lit(MICROS_PER_DAY)
+    in_time = F.coalesce(utc_micros("_first") <= checkpoint, F.lit(False))
+    return unknown.join(work, unknown["task_id"] == work["_log_task"], "left").select(
+        "task_id", "prediction_date", in_time.alias("work_seen"),
+        F.when(in_time, F.col("_first")).alias("first_seen_at"))
+
+
 def task_employees(tasks: DataFrame, positions: DataFrame) -> DataFrame:
     """Per task: the holder of the position its position_id matches (NULL otherwise)."""
     p = positions.select(F.col("id").alias("_pid"), F.col("user_id").alias("employee"))

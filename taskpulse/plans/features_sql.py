@@ -94,3 +94,11 @@ SELECT count(*) AS unknown_starts,
   count(*) FILTER (WHERE actual_start_date > CAST(prediction_date AS DATE))
     AS started_after_checkpoint
 FROM feat WHERE started_late IS NULL"""
+
+RECOVER_UNLOGGED_STARTS_SQL = _F + """
+SELECT f.task_id, f.prediction_date, count(h.history_id) > 0 AS work_seen,
+  min(h.history_date) AS first_seen_at
+FROM feat f LEFT JOIN tasks_task_history h ON h.history_relation_id = f.task_id
+  AND h.status IN ('in_progress', 'completed')
+  AND timezone('UTC', h.history_date) <= f.prediction_date
+WHERE f.started_late_cat = 'unknown' GROUP BY f.task_id, f.prediction_date"""

@@ -7,7 +7,7 @@ with exact integer arithmetic, NULL when the denominator is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions import is_active_status, is_completed, ratio_half_up, signed_ratio_half_up
@@ -122,6 +122,27 @@ def top_positions(dataset: DataFrame, k: int = 15) -> DataFrame:
         .limit(int(k)))
 
 
+def position_against_expected(dataset: DataFrame) -> DataFrame:
+    """Per position title: its overdue tasks, and how many one would expect from the overdue rates of
+    comparable tasks, those of the same department and kind of work.
+
+    `overdue_ratio` above 1 means more overdue tasks than expected; it is NULL if none are.
+    """
+    kind = ["department_id", "is_planned", "is_cross_department"]
+    counts = (dataset.filter(F.col("position_name").isNotNull()
+                             & F.col("calculated_overdue").isNotNull())
+              .groupBy("position_name", *kind)
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if("calculated_overdue").alias("_late")))
+    # From here on there is one row per title and kind of task.
+    alike = Window.partitionBy(*kind)
+    rate = F.sum("_late").over(alike) / F.sum("_n").over(alike)
+    sums = counts.withColumn("_expected", F.col("_n") * rate).groupBy("position_name").agg(
+        F.sum("_n").alias("total_tasks"), F.sum("_late").alias("overdue_tasks"),
+        F.sum("_expected").alias("expected_overdue_tasks"))
+    expected = F.col("expected_overdue_tasks")
+    return sums.withColumn("overdue_ratio", F.when(expected > 0, F.col("overdue_tasks") / expected))
+
+
 def report_suite(dataset: DataFrame) -> dict[str, DataFrame]:
     """The five standard reports over one dataset."""
     return {

@@ -142,3 +142,13 @@ HIERARCHY_PROGRESS_SQL = "WITH " + DATASET_CTES_SQL + ", counted AS (" + f"""
   FROM ({_LEVELS_SQL}) GROUP BY ALL)
 SELECT *, {pct_sql('completed_tasks', 'total_tasks')} AS completion_rate,
   {pct_sql('overdue_tasks', 'total_tasks')} AS overdue_rate FROM counted"""
+
+FAIR_POSITION_COMPARISON_SQL = _D + """,
+rows AS (SELECT * FROM dataset WHERE position_name IS NOT NULL AND calculated_overdue IS NOT NULL),
+rated AS (SELECT *, avg(CAST(calculated_overdue AS INTEGER)) OVER (
+    PARTITION BY department_id, is_planned, is_cross_department) AS rate FROM rows)
+SELECT position_name, count(*) AS total_tasks,
+  count(*) FILTER (WHERE calculated_overdue) AS overdue_tasks, sum(rate) AS expected_overdue_tasks,
+  CASE WHEN sum(rate) > 0 THEN count(*) FILTER (WHERE calculated_overdue) / sum(rate) END
+    AS overdue_ratio
+FROM rated GROUP BY position_name"""

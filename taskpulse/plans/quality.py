@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions import COMPLETED, is_active_status, is_completed, overdue_label
@@ -183,8 +183,8 @@ def _exists_flag(df: DataFrame, fk: str, parent: DataFrame, flag: str) -> DataFr
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def task_checks(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
-    """Every task-level count of the audit in one pass over the current tasks."""
+def task_checks(inputs: AuditInputs, as_of: dt.date) -> tuple[DataFrame, dict[str, Column]]:
+    """The current tasks with what the checks need of linked tables, and each check's condition."""
     p = inputs.positions.select(F.col("id").alias("_pid"), F.col("department_id").alias("_pdept"),
                                 F.col("user_id").alias("_puser"))
     u = inputs.users.select(F.col("id").alias("_uid"), F.col("is_active").alias("_active"))
@@ -194,7 +194,7 @@ def task_checks(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
     t = _exists_flag(t, "department_id", inputs.departments, "_dept_ok")
     t = t.withColumn("_calc", overdue_label(as_of)).withColumn("_stored", F.col("is_overdue"))
     s, stored, calc = F.col("status"), F.col("_stored"), F.col("_calc")
-    conds = {
+    return t, {
         "tasks_without_position": F.col("position_id").isNull(),
         "tasks_assigned_to_inactive_users": F.col("_pid").isNotNull()
         & F.col("_uid").isNotNull() & (F.col("_active") == F.lit(False)),
@@ -216,36 +216,32 @@ def task_checks(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
         "task_invalid_dept": F.col("department_id").isNotNull() & ~F.col("_dept_ok"),
         "task_invalid_major_activity": ~F.col("_act_ok"),
     }
-    return conditional_counts(t, conds)
 
 
-def position_checks(inputs: AuditInputs) -> DataFrame:
-    pos = _exists_flag(inputs.positions, "department_id", inputs.departments, "_dept_ok")
-    return conditional_counts(pos, {
+def position_checks(inputs: AuditInputs) -> tuple[DataFrame, dict[str, Column]]:
+    return _exists_flag(inputs.positions, "department_id", inputs.departments, "_dept_ok"), {
         "positions_without_users": F.col("user_id").isNull(),
         "position_invalid_dept": F.col("department_id").isNotNull() & ~F.col("_dept_ok"),
-    })
+    }
 
 
-def user_checks(inputs: AuditInputs) -> DataFrame:
-    users = _exists_flag(inputs.users, "current_position_id", inputs.positions, "_pos_ok")
-    return conditional_counts(users, {"users_without_valid_position": ~F.col("_pos_ok")})
+def user_checks(inputs: AuditInputs) -> tuple[DataFrame, dict[str, Column]]:
+    return _exists_flag(inputs.users, "current_position_id", inputs.positions, "_pos_ok"), {
+        "users_without_valid_position": ~F.col("_pos_ok")}
 
 
-def subtask_checks(inputs: AuditInputs) -> DataFrame:
+def subtask_checks(inputs: AuditInputs) -> tuple[DataFrame, dict[str, Column]]:
+    """As `task_checks`, for sub-tasks; `_open_under` is the completed task that an open one is part of."""
     t = inputs.tasks.select(F.col("id").alias("_tid"), F.col("status").alias("_tstatus"),
                             F.col("start_date").alias("_tstart"), F.col("end_date").alias("_tend"))
     s = inputs.sub_tasks.join(t, F.col("task_id") == t["_tid"], "left")
     has_parent = F.col("_tid").isNotNull()
-    open_under_done = (has_parent & (F.col("_tstatus") == F.lit(COMPLETED))
-                       & is_active_status("status"))
-    return s.agg(
-        F.count_distinct(F.when(open_under_done, F.col("_tid")))
-        .alias("completed_task_incomplete_subtasks"),
-        F.count_if(F.col("task_id").isNotNull() & ~has_parent).alias("orphaned_subtasks"),
-        F.count_if(has_parent & ((F.col("start_date") < F.col("_tstart"))
-                                 | (F.col("end_date") > F.col("_tend"))))
-        .alias("subtask_outside_parent_range"))
+    open_under_done = (F.col("_tstatus") == F.lit(COMPLETED)) & is_active_status("status")
+    return s.withColumn("_open_under", F.when(open_under_done, F.col("_tid"))), {
+        "orphaned_subtasks": F.col("task_id").isNotNull() & ~has_parent,
+        "subtask_outside_parent_range": has_parent & ((F.col("start_date") < F.col("_tstart"))
+                                                      | (F.col("end_date") > F.col("_tend"))),
+    }
 
 
 def audit_report(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
@@ -255,8 +251,12 @@ def audit_report(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
     department links; positions; users; sub-tasks with their parent; and the raw
     task-to-position fan-out.
     """
-    parts = [task_checks(inputs, as_of), position_checks(inputs), user_checks(inputs),
-             subtask_checks(inputs), raw_join_fanout(inputs.extract)]
+    subs, conditions = subtask_checks(inputs)
+    sub_counts = subs.agg(
+        F.count_distinct("_open_under").alias("completed_task_incomplete_subtasks"),
+        *[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    parts = [conditional_counts(*task_checks(inputs, as_of)), conditional_counts(*position_checks(inputs)),
+             conditional_counts(*user_checks(inputs)), sub_counts, raw_join_fanout(inputs.extract)]
     long = None
     for part in parts:
         cols = part.columns
@@ -264,3 +264,28 @@ def audit_report(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
             [], cols, "check", "observed")
         long = rows if long is None else long.unionByName(rows)
     return long
+
+
+# Audit counts that describe the tasks instead of finding fault with them.
+DESCRIPTIVE_COUNTS = {"total_tasks", "agree", "calc_overdue_total", "stored_overdue_total",
+                      "task_dept_null", "position_dept_null"}
+
+
+def failing_records(inputs: AuditInputs, as_of: dt.date) -> DataFrame:
+    """One row per check and record that fails it: check, table_name and record_id.
+
+    The conditions are those that `audit_report` counts.  Each table is read once for all its
+    checks, and a record yields a row for each one it fails.
+    """
+    sub_tasks = subtask_checks(inputs)
+    out = sub_tasks[0].filter(F.col("_open_under").isNotNull()).select(
+        F.lit("completed_task_incomplete_subtasks").alias("check"),
+        F.lit("tasks_task").alias("table_name"), F.col("_open_under").alias("record_id")).distinct()
+    for table, (rows, conditions) in {
+            "tasks_task": task_checks(inputs, as_of), "tasks_sub_task": sub_tasks,
+            "basedata_position": position_checks(inputs), "users_user": user_checks(inputs)}.items():
+        failed = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition
+                                           in conditions.items() if name not in DESCRIPTIVE_COUNTS]))
+        out = out.unionByName(rows.select(F.explode(failed).alias("check"), F.lit(table).alias("table_name"),
+                                          F.col("id").alias("record_id")))
+    return out

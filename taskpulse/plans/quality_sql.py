@@ -238,3 +238,40 @@ INGEST_RAW_EXTRACT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
     f"count(DISTINCT \"{SCHEMAS[t].fieldNames()[0]}\") AS distinct_ids, 'loaded' AS status "
     f"FROM {t}" for t in SCHEMAS)
+
+_ISSUES = [
+    ("tasks_without_position", "tasks_task", "labelled r", "position_id IS NULL"),
+    ("positions_without_users", "basedata_position", "cur_position r", "user_id IS NULL"),
+    ("tasks_assigned_to_inactive_users", "tasks_task",
+     "cur_task r JOIN cur_position p ON r.position_id = p.id JOIN cur_user u ON p.user_id = u.id",
+     "u.is_active = FALSE"),
+    ("users_without_valid_position", "users_user",
+     "cur_user r LEFT JOIN cur_position p ON p.id = r.current_position_id", "p.id IS NULL"),
+    ("end_before_start", "tasks_task", "cur_task r", "end_date < start_date"),
+    ("actual_end_before_actual_start", "tasks_task", "cur_task r", "actual_end_date < actual_start_date"),
+    ("actual_end_before_planned_start", "tasks_task", "cur_task r", "actual_end_date < start_date"),
+    ("completed_no_end_date", "tasks_task", "cur_task r", "status = 'completed' AND actual_end_date IS NULL"),
+    ("incomplete_with_end_date", "tasks_task", "cur_task r",
+     "status <> 'completed' AND actual_end_date IS NOT NULL"),
+    ("actual_start_before_planned", "tasks_task", "cur_task r", "actual_start_date < start_date"),
+    ("stored_true_calc_false", "tasks_task", "labelled r", "stored AND NOT calc"),
+    ("stored_false_calc_true", "tasks_task", "labelled r", "NOT stored AND calc"),
+    ("conflicting_dept", "tasks_task", "cur_task r JOIN cur_position p ON r.position_id = p.id",
+     "r.department_id <> p.department_id"),
+    ("task_invalid_dept", "tasks_task", "cur_task r LEFT JOIN cur_department d ON d.id = r.department_id",
+     "r.department_id IS NOT NULL AND d.id IS NULL"),
+    ("position_invalid_dept", "basedata_position",
+     "cur_position r LEFT JOIN cur_department d ON d.id = r.department_id",
+     "r.department_id IS NOT NULL AND d.id IS NULL"),
+    ("completed_task_incomplete_subtasks", "tasks_task", f"({_COMPLETED_OPEN}) r", "TRUE"),
+    ("orphaned_subtasks", "tasks_sub_task", "cur_sub_task r LEFT JOIN cur_task t ON t.id = r.task_id",
+     "r.task_id IS NOT NULL AND t.id IS NULL"),
+    ("subtask_outside_parent_range", "tasks_sub_task", "cur_sub_task r JOIN cur_task t ON t.id = r.task_id",
+     "r.start_date < t.start_date OR r.end_date > t.end_date"),
+    ("task_invalid_major_activity", "tasks_task",
+     "cur_task r LEFT JOIN cur_activity a ON a.id = r.major_activity_id", "a.id IS NULL"),
+]
+
+QUALITY_ISSUE_LIST_SQL = _LABELLED + "\nUNION ALL\n".join(
+    f"SELECT '{check}' AS \"check\", '{table}' AS table_name, r.id AS record_id FROM {rows} WHERE {failed}"
+    for check, table, rows, failed in _ISSUES)

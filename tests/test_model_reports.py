@@ -41,6 +41,10 @@ def test_threshold_report_and_error_rows_agree(spark, source, trained):
     counts = spark.table("model_error_counts").first()
     assert counts["false_positives"] == report[0.4]["on_time_flagged_incorrectly"]
     assert counts["false_negatives"] == report[0.4]["missed_overdue"]
+    rules = {r["rule"]: r for r in jobs.compare_simple_rules(spark, source, AS_OF, 0.4, trained.path).collect()}
+    assert rules["model"]["caught_overdue"] == report[0.4]["correctly_flagged_overdue"]
+    assert rules["model"]["flagged_tasks"] == report[0.4]["review_workload"]
+    assert rules["all"]["precision"] == rules["all"]["accuracy"] == overdue / len(scored)
 
 
 def test_last_refit_and_base_features_agree_with_the_trained_model(spark, source, trained):

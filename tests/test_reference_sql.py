@@ -12,6 +12,7 @@ from taskpulse.plans import dataset_sql as dsq
 from taskpulse.plans import features_sql as fsq
 from taskpulse.plans import kpi_sql as ksq
 from taskpulse.plans import model_sql as msq
+from taskpulse.plans import planning_sql as psq
 from taskpulse.plans import quality_sql as qsq
 from tests.oracle import assert_same, duck
 
@@ -30,6 +31,7 @@ CASES = [
     (io.ingest_raw_extract, qsq.INGEST_RAW_EXTRACT_SQL, False),
     (io.dataset_csv_round_trip, dsq.ANALYTICAL_DATASET_SQL, True),
     (quality.quality_audit_report, qsq.QUALITY_AUDIT_REPORT_SQL, True),
+    (quality.quality_issue_list, qsq.QUALITY_ISSUE_LIST_SQL, True),
     (quality.profile_key_counts, qsq.PROFILE_KEY_COUNTS_SQL, False),
     (quality.profile_exact_duplicates, qsq.PROFILE_EXACT_DUPLICATES_SQL, False),
     (quality.profile_columns, qsq.PROFILE_COLUMNS_SQL, False),
@@ -59,6 +61,9 @@ CASES = [
     (quality.check_no_orphaned_subtasks, qsq.CHECK_NO_ORPHANED_SUBTASKS_SQL, False),
     (kpi.department_overdue_from_raw, ksq.DEPARTMENT_OVERDUE_FROM_RAW_SQL, True),
     (kpi.hierarchy_progress, ksq.HIERARCHY_PROGRESS_SQL, True),
+    (kpi.fair_position_comparison, ksq.FAIR_POSITION_COMPARISON_SQL, True),
+    (kpi.completion_time_curve, psq.COMPLETION_TIME_CURVE_SQL, True),
+    (kpi.peak_workload, psq.PEAK_WORKLOAD_SQL, False),
     (kpi.kpi_organization, ksq.KPI_ORGANIZATION_SQL, True),
     (kpi.kpi_average_delay, ksq.KPI_AVERAGE_DELAY_SQL, True),
     (kpi.kpi_department, ksq.KPI_DEPARTMENT_SQL, True),
@@ -76,6 +81,7 @@ CASES = [
     (model.feat_started_late, fsq.FEAT_STARTED_LATE_SQL, False),
     (model.feat_employee_workload, fsq.FEAT_EMPLOYEE_WORKLOAD_SQL, False),
     (model.feat_start_unknown_reason, fsq.FEAT_START_UNKNOWN_REASON_SQL, False),
+    (model.recover_unlogged_starts, fsq.RECOVER_UNLOGGED_STARTS_SQL, False),
     (model.check_population_runway, fsq.CHECK_POPULATION_RUNWAY_SQL, False),
     (model.feat_table, fsq.FEAT_TABLE_SQL, True),
     (model.eda_label_balance, fsq.EDA_LABEL_BALANCE_SQL, True),

@@ -45,6 +45,23 @@ def count_ngrams(docs: DataFrame, codes: Callable[[pa.RecordBatch], np.ndarray])
     return code[order], n[order]
 
 
+def distinct(codes: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and the place of each code among them.
+
+    Does the same as `np.unique` without sorting: codes of few kinds are numbered by small tables,
+    first their upper bits, then the `low` lowest ones after each of these.
+    """
+    upper = codes >> low
+    seen = np.zeros(int(upper.max(initial=0)) + 1, bool)
+    seen[upper] = True
+    heads = np.flatnonzero(seen)
+    inner = (np.cumsum(seen) - 1)[upper] << low | codes & (1 << low) - 1
+    seen = np.zeros(len(heads) << low, bool)
+    seen[inner] = True
+    once = np.flatnonzero(seen)
+    return heads[once >> low] << low | once & (1 << low) - 1, (np.cumsum(seen) - 1)[inner]
+
+
 @dataclass
 class Level:
     """N-grams of one length in order with their log10 probabilities, and their contexts in
@@ -110,6 +127,10 @@ class HashedModel:
 
     def logs(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of the last symbol of each n-gram after the others."""
+        once, place = distinct(codes, self.bits)
+        return self._searched(once)[place]
+
+    def _searched(self, codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(codes), np.float32)
         left = np.arange(len(codes))
         for length in range(len(self.tables), 0, -1):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm import jaccard, language, lines, neighbours, packing, personal, pieces, quality, rules, scoring
 from taskpulse.llm.components import connected_components
-from taskpulse.llm.ngrams import HashedModel, kneser_ney, windows
+from taskpulse.llm.ngrams import HashedModel, distinct, kneser_ney, windows
 from taskpulse.llm.tagger import Tagger
 from taskpulse.llm.text import Texts
 
@@ -336,3 +336,10 @@ def test_empty_tables(empty):
     assert scoring.score_texts(empty.withColumn("learn", F.lit(True))).count() == 0
     labelled = empty.withColumn("quality", F.lit(1))
     assert quality.score_quality(empty, quality.train_quality_model(labelled)).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_distinct_codes_and_their_places(n):
+    codes = np.random.default_rng(1).integers(0, 1 << 12, n) ** 2
+    for found, expected in zip(distinct(codes, 6), np.unique(codes, return_inverse=True)):
+        assert found.tolist() == expected.tolist()

@@ -27,6 +27,8 @@ SAMPLE = 16_384
 # vectors need far less.
 VISITED_SHARE = 1.5
 BLOCK = 16_384
+# Queries that are ranked together at most; about a fifth of them reach any one block.
+QUERIES = 65_536
 
 
 @dataclass
@@ -112,7 +114,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     inner product in double precision), equal scores by the smaller vec_id; a query never finds
     its own vec_id. Vectors that are null, zero or hold null or non-finite components take no
     part, nor do those of another length than most. With at most `k` others, all are found.
-    Leaves are ranked in blocks of bounded size, each against the queries that reach it.
+    Leaves are ranked in blocks of bounded size, each against the queries that reach it, and these in
+    turns if there are many.
     """
     spark = vectors.sparkSession
 
@@ -168,11 +171,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
 
     asked = usable(queries).where(F.col("size") == common["size"]).select(F.col("vec_id").cast("long").alias("vec_id"), "v") \
         .mapInArrow(walk, "tree int, block long, leaves array<long>, vec_id long, v array<double>")
+    turns = max(1, -(-queries.count() // QUERIES))
+    asked = asked.withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.lit(turns)))
     tree, leaf = np.nonzero(sizes)
     blocks = spark.createDataFrame(list(zip(*(x.tolist() for x in (
         tree, leaf + forest.inner, first[tree, leaf], spread[tree, leaf])))), "tree int, leaf long, first long, spread long")
     own = placed.join(F.broadcast(blocks), ["tree", "leaf"]).withColumn(
-        "block", F.col("first") + F.pmod(F.xxhash64("vec_id"), "spread")).drop("first", "spread")
+        "block", F.col("first") + F.pmod(F.xxhash64("vec_id"), "spread")).drop("first", "spread") \
+        .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
 
     def rank(asking: pa.Table, held: pa.Table) -> pa.Table:
         out = []
@@ -195,7 +201,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    found = asked.groupBy("tree", "block").cogroup(own.groupBy("tree", "block")).applyInArrow(
+    found = asked.groupBy("tree", "block", "turn").cogroup(own.groupBy("tree", "block", "turn")).applyInArrow(
         rank, "query_id long, vec_id long, score double")
 
     def best_of(table: pa.Table) -> pa.Table:

@@ -239,6 +239,19 @@ def test_nearest_finds_all_in_a_small_table(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_do_not_depend_on_turns(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(3000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 20 = 0")
+    at_once = sorted(map(tuple, neighbours.nearest(table, queries, k=5).collect()))
+    monkeypatch.setattr(neighbours, "QUERIES", 40)
+    assert sorted(map(tuple, neighbours.nearest(table, queries, k=5).collect())) == at_once
+    scores = values[::20] @ values.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    true = {(20 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:5]}
+    assert len(at_once) == 750 and len({(r[0], r[2]) for r in at_once} & true) >= 0.9 * len(true)
+
+
 def test_word_scores(docs, rows):
     found = scoring.score_texts(docs.withColumn("learn", F.lit(True))).toPandas()
     total = sum(len(words(row[1])) + 1 for row in rows)

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from taskpulse.session import shared_dir
 
+# Most rows that a task orders to find neighbours: some 100 MB.
+ORDERED_ROWS = 400_000
+
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, partitions: int | None = None,
@@ -58,26 +61,31 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
 
 
 def with_neighbour(df: DataFrame, group: str, order: Sequence[str], columns: Sequence[str],
-                   following: bool = False) -> DataFrame:
+                   following: bool = False, most_rows: int | None = None) -> DataFrame:
     """Add `near_<col>` for each of `columns`: its value in the row before (or, if `following`,
     after) in the order of `order` within `group`, NULL at the end.
 
     `near_group` tells a missing neighbour from one with NULLs.  Rows are range partitioned on
     group and order, so the log of one very busy key is spread over many partitions; only
-    the last row of each partition is passed on to the next.
+    the last row of each partition is passed on to the next.  The number of partitions follows
+    from that of rows, so that a task's memory doesn't grow with the table.  `most_rows`, a
+    number that `df` doesn't exceed, saves counting it.
     """
+    rows = df.count() if most_rows is None else most_rows
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1 + rows // ORDERED_ROWS)
     names = [group, *order]
     keys = [F.col(c).desc() if following else F.col(c).asc() for c in names]
     shared_dir(df.sparkSession)
     # Range bounds come from a sample, so both uses below must read one stored partitioning.
-    ranged = (df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    ranged = (df.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id())
               .withColumn("_own", F.struct(*dict.fromkeys([*names, *columns]))).checkpoint())
     edge = F.min if following else F.max
     passed = (ranged.groupBy("_part").agg(edge("_own").alias("_edge"))
               .withColumn("_edge", F.lag("_edge").over(Window.orderBy("_part"))))
     near = F.lag("_own").over(Window.partitionBy("_part", group).orderBy(*keys[1:]))
     # One row per partition, whatever the data.
-    joined = ranged.withColumn("_near", near).join(F.broadcast(passed), "_part")
+    joined = (ranged.repartition(parts, "_part", group).withColumn("_near", near)
+              .join(F.broadcast(passed), "_part"))
     from_edge = F.when(F.col("_edge")[group].eqNullSafe(F.col(group)), F.col("_edge"))
     joined = joined.withColumn("_near", F.coalesce("_near", from_edge))
     return joined.select(*df.columns, F.col("_near")[group].alias("near_group"),

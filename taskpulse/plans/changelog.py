@@ -37,13 +37,15 @@ def task_periods(history: DataFrame) -> DataFrame:
     """One row per period in which a task existed with one status and deadline: from valid_from
     up to, but not including, valid_to (NULL: still so)."""
     state = ["deleted", "status", "end_date"]
-    rows = with_neighbour(saved_states(history), "task_id", ["history_date"], state)
+    most = history.count()
+    rows = with_neighbour(saved_states(history), "task_id", ["history_date"], state, most_rows=most)
     same = F.lit(True)
     for c in state:
         same = same & F.col(c).eqNullSafe(F.col(f"near_{c}"))
     changes = rows.filter(F.col("near_group").isNull() | ~same) \
         .select("task_id", *state, F.col("history_date").alias("valid_from"))
-    return (with_neighbour(changes, "task_id", ["valid_from"], ["valid_from"], following=True)
+    return (with_neighbour(changes, "task_id", ["valid_from"], ["valid_from"], following=True,
+                           most_rows=most)
             .filter(~F.col("deleted"))
             .select("task_id", "status", "end_date", "valid_from",
                     F.col("near_valid_from").alias("valid_to")))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from taskpulse.operators import ordered
 from taskpulse.operators.ordered import with_neighbour
 from taskpulse.plans import changelog
 from taskpulse.sources.schemas import SCHEMAS
@@ -53,6 +56,14 @@ def test_neighbours_cross_partitions(spark):
     assert after == {(g, i): i + 1 if (g, i + 1) in rows else None for g, i in rows}
 
 
+def test_neighbours_of_many_rows_take_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ORDERED_ROWS", 50)
+    df = spark.range(2000).select(F.lit("a").alias("g"), F.col("id").alias("i"))
+    found = with_neighbour(df, "g", ["i"], ["i"]).withColumn("part", F.spark_partition_id()).collect()
+    assert all(r["near_i"] == (r["i"] - 1 if r["i"] else None) for r in found) and len(found) == 2000
+    assert max(Counter(r["part"] for r in found).values()) < 500
+
+
 def test_backlog_of_worked_example(spark):
     rows = [change(1, 1, ts(2026, 1, 10), end=D(2026, 1, 31), kind="+"),
             change(2, 1, ts(2026, 2, 1), "completed", D(2026, 1, 31))]

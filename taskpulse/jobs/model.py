@@ -287,7 +287,7 @@ def backtest_overdue_model(spark: SparkSession, source: str, as_of=None,
         cutoff, until = cutoffs[i], [*cutoffs[1:], None][i]
         kept = model.kept_rows(feats, cutoff, until)
         d = model.design(kept, cutoff)
-        d.matrix = write_table(d.matrix, f"backtest_matrix_{i}")
+        d.matrix = write_table(d.matrix.select(*model.matrix_columns(d.state)), f"backtest_matrix_{i}")
         tests = d.matrix.filter(F.col("split") == F.lit("test")).agg(
             F.count(F.lit(1)), F.count_if(F.col("label") == F.lit(1))).first()
         row = (float(fractions[i]), cutoff, d.state.negatives + d.state.positives, *tests)

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskpulse.operators.joins import left_join_nonnull
-from taskpulse.operators.ordered import exact_quantiles
+from taskpulse.operators.ordered import exact_quantiles, running_totals
 from taskpulse.plans.gates import LEAKAGE_COLUMNS
 
 BASE_FEATURES = [
@@ -33,6 +34,11 @@ BASE_FEATURES = [
 # Model hyperparameters: 100 trees of depth 3, learning rate 0.1, seed 42.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42}
 
+# Trees tell a feature's values apart by at most this many bins.  Of more train rows than
+# `UNGROUPED_ROWS`, those alike in all bins and the label are fitted as one row with their weight.
+BINS = 32
+UNGROUPED_ROWS = 200_000
+
 
 def time_split_cutoff(features: DataFrame, date_col: str = "planned_start_date",
                       train_frac: float = 0.8) -> dt.date | None:
@@ -86,6 +92,7 @@ class FittedState:
     feature_columns: list[str] = field(default_factory=list)
     cutoff_date: str | None = None
     history_fallbacks: list[float] = field(default_factory=list)
+    bin_starts: dict[str, list[float]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -281,12 +288,13 @@ def design(kept: DataFrame, cutoff: dt.date | None, extra: Sequence[str] = ()) -
     cats = sorted(summary["cats"])
     g = summary["g"]
     rates = department_rates(kept)
+    # One row a split, computed once for the matrix and the state.
     medians = split_medians(kept)
+    medians = kept.sparkSession.createDataFrame(medians.collect(), medians.schema)
     enc = one_hot(kept, cats)
     enc = target_encode(enc, rates, g)
     prepared = prepare(enc, medians=medians)
-    train_median = (exact_quantiles(kept.filter(F.col("split") == F.lit("train")),
-                                    "task_weight", [0.5], names=["m"]).first()["m"])
+    train_median = medians.filter(F.col("split") == F.lit("train")).agg(F.max("_median")).first()[0]
     state = FittedState(categories=cats, global_rate=g, weight_median=train_median,
                         negatives=int(summary["neg"]), positives=int(summary["pos"]),
                         feature_columns=feature_columns(cats, extra),
@@ -311,17 +319,60 @@ def typed_matrix(d: Design) -> DataFrame:
     return m.select(*cols)
 
 
+def bin_starts(train: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """The smallest value of each bin of each column: a bin for every value where there are at most
+    `BINS`, otherwise bins of about equally many rows."""
+    value = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value"))
+                                for i, c in enumerate(columns)]))
+    per = (train.select(value.alias("v")).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
+           .filter(F.col("value").isNotNull() & ~F.isnan("value")))
+    below = running_totals(per, "value", ["n"], group="column").join(
+        per.groupBy("column").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values")), "column")
+    number = F.when(F.col("values") > BINS, F.floor((F.col("cum_n") - F.col("n")) * BINS / F.col("rows"))) \
+        .otherwise(F.col("value"))
+    found: dict[str, list[float]] = {c: [] for c in columns}
+    for row in below.groupBy("column", number).agg(F.min("value").alias("start")).collect():
+        found[columns[row["column"]]].append(row["start"])
+    return {c: sorted(starts) for c, starts in found.items()}
+
+
+def with_features(rows: DataFrame, state: FittedState, out_col: str) -> DataFrame:
+    """Add the vector that the trees read: the features, or their bins if the model was fitted on bins."""
+    columns = state.feature_columns
+    if state.bin_starts:
+        columns = [f"_bin_{c}" for c in state.feature_columns]
+        rows = Bucketizer(
+            inputCols=state.feature_columns, outputCols=columns, handleInvalid="keep",
+            splitsArray=[[-math.inf, *(state.bin_starts[c] or [0.0]), math.inf] for c in state.feature_columns],
+        ).transform(rows)
+        # A cast drops the mark as categories: bins have an order.
+        rows = rows.withColumns({c: F.col(c).cast("int") for c in columns})
+    out = VectorAssembler(inputCols=columns, outputCol=out_col, handleInvalid="keep").transform(rows)
+    return out.drop(*columns) if state.bin_starts else out
+
+
 def fit(train: DataFrame, state: FittedState) -> GBTClassificationModel:
     """Weighted gradient-boosted trees on the train rows.
 
+    Every level of every tree is a pass over the rows.  Trees can't tell rows apart that are alike in
+    all bins, so many rows are grouped by these first; there are far fewer groups, and their number
+    hardly grows with the rows.  The bins are kept in `state`, for scoring.
+
     Split candidates come from a sample that depends on where rows lie, so they are dealt out by
-    task first: the same rows always give the same model.
+    task or group first: the same rows always give the same model.
     """
     parts = train.sparkSession.sparkContext.defaultParallelism
-    train = train.repartition(parts, "task_id").sortWithinPartitions("task_id")
-    assembler = VectorAssembler(inputCols=state.feature_columns, outputCol="features",
-                                handleInvalid="keep")
-    data = assembler.transform(train).select("features", "label", "sample_weight")
+    if state.negatives + state.positives > UNGROUPED_ROWS:
+        state.bin_starts = bin_starts(train, state.feature_columns)
+        keys = ["features", "label"]
+        data = (with_features(train, state, "features").groupBy(*keys, "sample_weight").count()
+                .withColumn("sample_weight", F.col("sample_weight") * F.col("count"))
+                .repartition(parts, *keys).sortWithinPartitions(*keys))
+    else:
+        state.bin_starts = {}
+        train = train.repartition(parts, "task_id").sortWithinPartitions("task_id")
+        data = with_features(train, state, "features")
+    data = data.select("features", "label", "sample_weight")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The boosting state is checkpointed every 20 rounds, so a lost executor never
@@ -337,9 +388,7 @@ def fit(train: DataFrame, state: FittedState) -> GBTClassificationModel:
 def score(model: GBTClassificationModel, rows: DataFrame, state: FittedState,
           out_col: str = "predicted_proba") -> DataFrame:
     """Probability of overdue for each row."""
-    assembler = VectorAssembler(inputCols=state.feature_columns, outputCol="_features",
-                                handleInvalid="keep")
-    scored = model.setFeaturesCol("_features").transform(assembler.transform(rows))
+    scored = model.setFeaturesCol("_features").transform(with_features(rows, state, "_features"))
     return (scored.withColumn(out_col, vector_to_array("probability")[1])
             .drop("_features", "rawPrediction", "probability", "prediction"))
 

@@ -66,3 +66,36 @@ def test_saved_model_scores_open_tasks_reproducibly(spark, data_root, trained):
         F.col("status").isNotNull() & (F.col("status") != "completed")
         & (F.to_date("prediction_date") <= F.lit(AS_OF))).select("task_id").collect()}
     assert set(a) == want
+
+
+def test_many_rows_are_fitted_by_group_with_the_same_scores(spark, monkeypatch):
+    columns = ["a", "b", "c"]
+    key = lambda i, n: F.pmod(F.xxhash64("task_id", F.lit(i)), F.lit(n))
+    rows = spark.range(3000).withColumnRenamed("id", "task_id").withColumns({
+        "a": key(1, 5) * 1.5 - 3, "b": key(2, 4), "c": key(3, 2).cast("int")})
+    rows = rows.withColumn("label", (key(4, 100) < 20 + F.col("a") * 5 + F.col("b") * 12 + F.col("c") * 9).cast("int"))
+    positives = rows.filter("label = 1").count()
+    train = model.with_class_weights(rows, 3000 - positives, positives).localCheckpoint()
+    fitted_rows, fit = [], model.GBTClassifier.fit
+    monkeypatch.setattr(model.GBTClassifier, "fit", lambda self, data: fitted_rows.append(data.count()) or fit(self, data))
+    found = []
+    for most in (3000, 2999):
+        monkeypatch.setattr(model, "UNGROUPED_ROWS", most)
+        state = model.FittedState(feature_columns=columns, negatives=3000 - positives, positives=positives)
+        fitted = model.fit(train, state)
+        state = model.FittedState.from_json(state.to_json())
+        found.append([r[0] for r in model.score(fitted, rows, state).orderBy("task_id")
+                     .select("predicted_proba").collect()])
+    assert fitted_rows == [3000, rows.select(*columns, "label").distinct().count()] and fitted_rows[1] <= 80
+    assert found[1] == pytest.approx(found[0], abs=1e-6)
+
+
+def test_bins_hold_equal_shares_of_many_values_and_each_of_few(spark):
+    rows = spark.range(3200).select(
+        F.col("id").alias("many"), (F.col("id") % 3).alias("few"), F.lit(None).cast("double").alias("none"))
+    assert model.bin_starts(rows, ["many", "few", "none"]) == {
+        "many": [100.0 * i for i in range(32)], "few": [0.0, 1.0, 2.0], "none": []}
+    state = model.FittedState(feature_columns=["many", "none"], bin_starts={"many": [0.0, 5.0], "none": []})
+    seen = spark.createDataFrame([(-1.0, None), (4.9, None), (5.0, None), (None, None)], "many double, none double")
+    found = [r[0].toArray().tolist()[0] for r in model.with_features(seen, state, "v").select("v").collect()]
+    assert found[:3] == [0, 1, 2] and not found[3] <= 2

@@ -14,13 +14,17 @@ then exactly. The frequent class has a bounded number of shingles, those that mo
 which they are changes the work and never the result.
 
 Keys shared by many texts aren't expanded into all pairs: every text is compared with the
-key's smallest, and only where that leaves a key's texts in several components do further
-rounds compare more of them, until each has met every text outside its component.
+key's smallest. Where that leaves a key's texts in several components, they may just share a
+passage. Such texts get other keys, which hardly any but similar texts have in common: with the
+hashes cut into more ranges than two similar texts can differ in shingles, they agree on all
+shingles of some range. Only under these keys do further rounds compare more texts, until each
+has met every text outside its component.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,26 +82,30 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sets, frequent = _describe(docs, size)
-    found = stored(_shared_keys(docs, size, percent, frequent), "keys")
-    wide = found.where("b is null").select("key", F.col("a").alias("node"), "n", "common")
-    pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    found = stored(_shared_keys(docs, size, percent, lambda x: index_keys(x, known.value, percent)), "keys")
+    pairs, wide = _met(found)
     nodes = found.select("a").union(found.select("b")).distinct()
     marks = stored(sets.join(nodes.toDF("node"), "node", "left_semi").dropDuplicates(["node"]), "marks")
     roots = None
     width = 4
+    split = False
     # Texts too far from all others under their key need no comparison there.
     least = wide.groupBy("key").agg(F.min("n").alias("least"))
     wide = wide.join(least, "key").where(
-        F.col("common") * (100 + percent) >= (F.col("n") + F.col("least")) * percent).drop("least")
+        F.col("common") * (100 + percent) >= (F.col("n") + F.col("least")) * percent).drop("least") \
+        .withColumn("keys", F.lit(None).cast("array<long>"))
     while True:
         # The first few texts of each wide key meet all its texts outside their component.
         order = Window.partitionBy("key").orderBy("node")
         hubs = wide.withColumn("place", F.row_number().over(order)).where(F.col("place") <= width) \
-            .select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("common").alias("hub_common"))
+            .select("key", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("common").alias("hub_common"),
+                    F.col("keys").alias("hub_keys"))
         met = _rooted(wide, roots).join(
             _rooted(hubs.withColumnRenamed("hub", "node"), roots).withColumnsRenamed(
                 {"node": "hub", "root": "hub_root"}), "key") \
             .where((F.col("root") != F.col("hub_root"))
+                   & F.coalesce(F.array_min(F.array_intersect("keys", "hub_keys")) == F.col("key"), F.lit(True))
                    & (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent)
                    & (F.least("common", "hub_common") * (100 + percent) >= (F.col("n") + F.col("hub_n")) * percent))
         pairs = pairs.union(met.select(F.least("node", "hub"), F.greatest("node", "hub"))).distinct()
@@ -112,8 +120,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         wide = stored(rest.join(mixed.select("key"), "key", "left_semi"), "open")
         if wide.isEmpty():
             break
-        pairs = pairs.limit(0)
-        width *= 8
+        if split:
+            pairs = pairs.limit(0)
+            width *= 8
+            continue
+        texts = _chosen(docs, marks, wide.select("node").distinct())
+        pairs, wide = _met(stored(_shared_keys(texts, size, percent, lambda x: range_keys(x, percent)), "ranges"))
+        pairs = _rooted(_rooted(pairs.withColumnRenamed("a", "node"), roots).withColumnsRenamed(
+            {"node": "a", "root": "root_a", "b": "node"}), roots).where("root <> root_a").select("a", F.col("node").alias("b"))
+        # Near copies share many of these keys; two of them meet only under the least.
+        wide = wide.dropDuplicates(["key", "node"])
+        wide = wide.join(wide.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+        split = True
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.where("root is not null").join(smallest, "root").select(
@@ -121,6 +139,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         grouped.where("root is null").select("doc_id", "n_shingles", "doc_id"))
 
 
+def _met(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) under keys held by few, and the holders (key, node, n, common) of all others."""
+    return (found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
+            found.where("b is null").select("key", F.col("a").alias("node"), "n", "common"))
+
+
 def _rooted(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
     """`nodes` with the root of each one's component so far, at first itself."""
     if roots is None:
@@ -209,11 +233,38 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
     return np.concatenate([keys, joined]), np.repeat(np.array([n, n - len(rare)], np.int32), [len(keys), len(joined)])
 
 
-def _shared_keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def range_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of whole hash ranges, at least one of which a set shares with every similar set.
+
+    Sets of about the same size have the same ranges, more than two similar ones can differ in
+    shingles. A set that can differ in d shingles gives the keys of its d + 1 fullest ranges. Of two
+    sets' choices, the one that ends at the fuller range has a range without a difference, and the
+    other choice has it too. With each key comes the size of the set.
+    """
+    n = len(shingles)
+    largest = n * 100 // percent
+    step = 2 * math.log(100 / percent) if percent < 100 else math.inf
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x2127599BF4325C37)), dtype=np.uint64)])
+    keys = []
+    for group in range(int(math.log(n) / step), int(math.log(largest) / step) + 1):
+        top = int(math.exp((group + 1) * step)) + 1 if percent < 100 else n
+        ranges = 2 * top * (100 - percent) // (100 + percent)
+        ranges += ranges // 4 + 1
+        differing = (n + min(top, largest)) * (100 - percent) // (100 + percent)
+        place = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        ends = np.searchsorted(place, np.arange(ranges + 1))
+        number = np.arange(ranges, dtype=np.uint64) + np.uint64(group << 32)
+        own = mix(sums[ends[1:]] - sums[ends[:-1]] + mix(number))
+        keys.append(own[np.lexsort((own, np.diff(ends)))[-differing - 1:]])
+    joined = np.concatenate(keys)
+    return joined, np.full(len(joined), n, np.int32)
+
+
+def _shared_keys(docs: DataFrame, size: int, percent: int,
+                 keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Rows (null, a, n, common, b): sets that share a key held by few; rows (key, a, n, common, null): the
     holders of every other key. Keys travel packed, a range of hashes to each group."""
     parts = exchange_parts(docs.sparkSession)
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
     packed = "part int, keys binary, nodes binary, sizes binary, commons binary, key long, a long, n int, common int"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +273,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray)
         for batch in text_slices(batches):
             for shingles in shingle_sets(Texts(batch["text"]).lowered(), size):
                 if len(shingles) and (node := _set_id(shingles)) not in held:
-                    held[node] = *index_keys(shingles, known.value, percent), len(shingles)
+                    held[node] = *keys_of(shingles), len(shingles)
                     total += len(held[node][0])
             if total >= PACKED_KEYS:
                 yield _packed(held, parts)
@@ -333,11 +384,15 @@ def _close(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
 def _texts_of(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
     """(node, text) for each set of the pairs."""
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
+    return stored(_chosen(docs, marks, nodes).dropDuplicates(["node"]), "texts")
+
+
+def _chosen(docs: DataFrame, marks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) for the sets `nodes`, repeated where a text is."""
     chosen = stored(marks.join(nodes, "node", "left_semi").select("text_id", "node"), "chosen")
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
-    return stored(docs.select(F.xxhash64("text").alias("text_id"), "text").join(chosen, "text_id")
-                  .select("node", "text").dropDuplicates(["node"]), "texts")
+    return docs.select(F.xxhash64("text").alias("text_id"), "text").join(chosen, "text_id").select("node", "text")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -80,6 +80,33 @@ def test_similar_groups_equal_all_pairs(docs, rows, size, percent, monkeypatch):
     assert sorted(tuple(-1 if x is None else x for x in row) for row in found) == components(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 97, 100])
+def test_similar_sets_agree_on_a_range(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 40), *rng.integers(40, 900, 60)]:
+        a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        most = len(a) * (100 - percent) // 100
+        dropped = int(rng.integers(0, most + 1))
+        # As many strangers in the other set as the similarity still allows.
+        added = (100 * (len(a) - dropped) - percent * len(a)) // percent
+        b = np.union1d(rng.permutation(a)[dropped:], rng.integers(0, 1 << 64, added, np.uint64))
+        assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+        assert set(jaccard.range_keys(a, percent)[0].tolist()) & set(jaccard.range_keys(b, percent)[0].tolist())
+
+
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"own{x}" for x in rng.integers(0, 1 << 40, 140)) for _ in range(300)]
+    compared, close = [], jaccard._close
+    monkeypatch.setattr(jaccard, "FREQUENT", 0)
+    monkeypatch.setattr(jaccard, "_close", lambda pairs, *rest: compared.append(pairs.count()) or close(pairs, *rest))
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[299] + " end")], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(docs, 3, 90).collect()}
+    assert found == {i: min(i, 299) for i in range(301)}
+    assert sum(compared) < 10 * len(found)
+
+
 def test_keys_with_the_same_holders_stay_if_their_bounds_differ():
     nodes = np.arange(1, 10)
     packed = {"keys": np.repeat(np.array([5, 6, 7], np.uint64), 9), "nodes": np.tile(nodes, 3),
